@@ -31,14 +31,16 @@ _MAX_EPOCH_MS = 10 ** 15
 MESSAGE_COLUMNS = ["topic", *POSITION, "arrival_time", "value"]
 
 
-def topic_messages(messages: DataFrame, topic: str) -> DataFrame:
+def topic_messages(messages: DataFrame, topic: str, dedup: bool = True) -> DataFrame:
     """Messages of one topic, one row per (partition, offset).
 
     Rows sharing a position are whole copies, so a distinct over the message
     columns keeps one of each; it runs as a hash aggregate with map-side
-    combining.
+    combining.  With ``dedup=False`` the caller removes copies itself (a
+    stream bounded by a watermark does).
     """
-    return messages.where(F.col("topic") == topic).select(*MESSAGE_COLUMNS).distinct()
+    msgs = messages.where(F.col("topic") == topic).select(*MESSAGE_COLUMNS)
+    return msgs.distinct() if dedup else msgs
 
 
 def _unfold(df: DataFrame, keep: list[str], fields: dict[str, Column]) -> DataFrame:
@@ -75,14 +77,14 @@ def _decoded_columns(f: dict[str, Column]) -> dict[str, Column]:
     }
 
 
-def envelope_decode(messages: DataFrame) -> DataFrame:
+def envelope_decode(messages: DataFrame, dedup: bool = True) -> DataFrame:
     """Envelope-topic messages with decoded event columns and an ``error``.
 
     ``error`` is NULL for decoded messages.  ``payload_obj`` is the event's
     ``data`` object as ``map<string, variant>`` for typed member lookup.
     Each JSON text is parsed exactly once.
     """
-    msgs = topic_messages(messages, ENVELOPE_TOPIC)
+    msgs = topic_messages(messages, ENVELOPE_TOPIC, dedup)
     keep = ["topic", *POSITION, "arrival_time"]
     outer = msgs.select(*keep, F.col("value").isNull().alias("_no_value"),
                         J.as_object(J.parse(F.col("value"))).alias("_outer"))
@@ -143,9 +145,9 @@ def lines_decode(messages: DataFrame) -> DataFrame:
     return out.withColumn("event_minute", F.date_trunc("minute", F.col("event_ts")))
 
 
-def decode_enveloped(messages: DataFrame) -> DataFrame:
+def decode_enveloped(messages: DataFrame, dedup: bool = True) -> DataFrame:
     """Decoded envelope events, keeping the typed payload for later steps."""
-    return envelope_decode(messages).where(F.col("error").isNull()).drop("error", "line_no")
+    return envelope_decode(messages, dedup).where(F.col("error").isNull()).drop("error", "line_no")
 
 
 def decode_bare(messages: DataFrame) -> DataFrame:

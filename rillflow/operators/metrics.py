@@ -189,3 +189,118 @@ def approx_histograms(pairs: DataFrame, accuracy: int = 10000) -> DataFrame:
     return agg.select(*METRIC_KEY, "vcount", "vsum",
                       (F.col("vsum") / F.col("vcount")).alias("vmean"), "vmin", "vmax",
                       *[F.col("_p")[i].alias(n) for i, (n, _) in enumerate(PERCENTILES)])
+
+
+# Merging stored metric rows with a new batch.
+
+def merge_kind(metrics_type: Column, func: Column) -> Column:
+    """How a metric merges across batches: add, mean, min or max."""
+    return (F.when(metrics_type == "Counter", F.lit("add"))
+             .when(func.isin("count", "sum"), F.lit("add"))
+             .when(func == "mean", F.lit("mean"))
+             .when(func == "min", F.lit("min"))
+             .when(func == "max", F.lit("max")))
+
+
+def store_rows(pairs: DataFrame) -> DataFrame:
+    """Counter and Gauge rows of a batch in store form.
+
+    Store form adds ``merge_kind`` and ``total`` (the plain sum of measures)
+    so that later merges stay exact: a mean is ``sum(total) / sum(vcount)``.
+    """
+    c = (_keyed(pairs.where(F.col("metrics_type") == "Counter"))
+         .groupBy(*METRIC_KEY).agg(F.count(F.lit(1)).alias("vcount"))
+         .select(*METRIC_KEY, F.lit("add").alias("merge_kind"),
+                 F.col("vcount").cast("double").alias("value"), "vcount",
+                 F.col("vcount").cast("double").alias("total")))
+    g = with_strict_measure(pairs.where(F.col("metrics_type") == "Gauge"))
+    g = (_keyed(g).groupBy(*METRIC_KEY, "aggregation_func")
+         .agg(F.count(F.lit(1)).alias("vcount"), F.sum("measure").alias("_sum"),
+              F.min("measure").alias("_min"), F.max("measure").alias("_max")))
+    func = F.col("aggregation_func")
+    g = g.select(*METRIC_KEY, merge_kind(F.lit("Gauge"), func).alias("merge_kind"),
+                 choose_aggregate(func, F.col("vcount"), F.col("_sum"), F.col("_min"),
+                                  F.col("_max")).alias("value"),
+                 "vcount",
+                 F.when(func == "count", F.col("vcount").cast("double"))
+                 .otherwise(F.col("_sum")).alias("total"))
+    return c.unionByName(g)
+
+
+def merge_metrics(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Merge store-form rows by key: add counts and sums, weight means, keep extremes.
+
+    ``create_time`` keeps a key's first write and ``update_time`` its last.
+    """
+    rows = batch if stored is None else stored.unionByName(batch)
+    agg = rows.groupBy(*METRIC_KEY).agg(
+        F.first("merge_kind").alias("merge_kind"), F.sum("vcount").alias("vcount"),
+        F.sum("total").alias("total"), F.min("value").alias("_lo"), F.max("value").alias("_hi"),
+        F.min("create_time").alias("create_time"), F.max("update_time").alias("update_time"))
+    kind = F.col("merge_kind")
+    value = (F.when(kind == "mean", F.col("total") / F.col("vcount"))
+              .when(kind == "min", F.col("_lo"))
+              .when(kind == "max", F.col("_hi"))
+              .otherwise(F.col("total")))
+    return agg.select(*METRIC_KEY, "merge_kind", value.alias("value"), "vcount", "total",
+                      "create_time", "update_time")
+
+
+def merge_weighted_histograms(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Compatible histogram merge: counts and sums add, extremes kept, and each
+    percentile becomes the count-weighted average of the merged rows."""
+    rows = batch if stored is None else stored.unionByName(batch)
+    n = F.sum("vcount")
+    agg = rows.groupBy(*METRIC_KEY).agg(
+        n.alias("vcount"), F.sum("vsum").alias("vsum"), F.min("vmin").alias("vmin"),
+        F.max("vmax").alias("vmax"),
+        *[(F.sum(F.col(p) * F.col("vcount")) / n).alias(p) for p, _ in PERCENTILES])
+    return agg.select(*METRIC_KEY, "vcount", "vsum", (F.col("vsum") / F.col("vcount"))
+                      .alias("vmean"), "vmin", "vmax", *[p for p, _ in PERCENTILES])
+
+
+def histogram_value_counts(pairs: DataFrame) -> DataFrame:
+    """Exact histogram store form: occurrences of each measure per key."""
+    h = _keyed(with_strict_measure(pairs.where(F.col("metrics_type") == "Histogram")))
+    return value_counts(h, METRIC_KEY, "measure").withColumnRenamed("measure", "value")
+
+
+def merge_value_counts(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Exact histogram merge: value counts add by (key, value)."""
+    rows = batch if stored is None else stored.unionByName(batch)
+    return rows.groupBy(*METRIC_KEY, "value").agg(F.sum("cnt").alias("cnt"))
+
+
+# File-configured metrics: rule sets matched by event name only.
+
+def route_by_name(events: DataFrame, file_rules: DataFrame) -> DataFrame:
+    """Pair each event with every metric of the rule set named like the event."""
+    r = broadcast_if_small(file_rules.withColumnRenamed("sender", "_set_sender"))
+    return events.join(r, events["name"] == r["rule_set"], "inner").drop("_set_sender")
+
+
+def with_coerced_measure(pairs: DataFrame) -> DataFrame:
+    """Pairs with ``measure`` read leniently (numeric strings accepted), NULL if none."""
+    v = J.member(F.col("payload_obj"), F.col("aggregation_field"))
+    return pairs.withColumn("measure", J.coerced_measure(v))
+
+
+def file_metric_rows(pairs: DataFrame, time_key: str, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """Counter and Gauge rows per ``(time_key, metrics_name, dimension)``.
+
+    The dimension is the field's text or ``_ALL_``; a missing field drops the
+    event.  Gauges count only events with a measure.  Histograms give no row.
+    """
+    dim = F.when(F.col("dimension_field").isNull(), F.lit(ALL_DIMENSION)).otherwise(
+        J.dimension_text(J.member(F.col("payload_obj"), F.col("dimension_field"))))
+    p = with_coerced_measure(pairs).withColumn("dimension", dim).where(
+        F.col("dimension").isNotNull() & F.col("metrics_type").isin("Counter", "Gauge"))
+    p = p.where((F.col("metrics_type") == "Counter") | F.col("measure").isNotNull())
+    keys = [time_key, *extra_keys, "metrics_name", "dimension"]
+    agg = p.groupBy(*keys, "metrics_type", "aggregation_func").agg(
+        F.count(F.lit(1)).alias("vcount"), F.sum("measure").alias("_sum"),
+        F.min("measure").alias("_min"), F.max("measure").alias("_max"))
+    func = F.when(F.col("metrics_type") == "Counter", F.lit("count")).otherwise(
+        F.col("aggregation_func"))
+    value = choose_aggregate(func, F.col("vcount"), F.col("_sum"), F.col("_min"), F.col("_max"))
+    return agg.select(*keys, value.alias("value"), "vcount")

@@ -132,7 +132,7 @@ def passes_filters(filters: Column, payload_obj: Column) -> Column:
 
 # File-form rules: one rule set per event name with a window in seconds.
 
-def file_rules(rule_sets: DataFrame) -> DataFrame:
+def file_rules(rule_sets: DataFrame, validate: bool = True) -> DataFrame:
     """Validated metrics of file-form rule sets, one row per metric.
 
     A rule set whose ``windowSize`` is not a positive whole number is
@@ -141,10 +141,10 @@ def file_rules(rule_sets: DataFrame) -> DataFrame:
     ``aggregationFuncs`` and ``dimentionFields`` are read like the others.
     """
     window = F.col("windowSize")
-    sets = (rule_sets
-            .where(window.rlike(r"^[0-9]+$"))
-            .withColumn("window_seconds", window.cast("bigint"))
-            .where(F.col("window_seconds") > 0))
+    whole = F.coalesce(window.rlike(r"^[0-9]{1,18}$"), F.lit(False))
+    sets = rule_sets.withColumn("window_seconds", F.when(whole, window.cast("bigint")))
+    if validate:
+        sets = sets.where(F.col("window_seconds") > 0)
     metric = F.col("m")
     cfg = metric["config"]
 
@@ -161,6 +161,8 @@ def file_rules(rule_sets: DataFrame) -> DataFrame:
         pick("dimensionFields", "dimentionFields").alias("dimension_field"),
         cfg.getItem("aggregationField").alias("aggregation_field"),
     )
+    if not validate:
+        return flat
     mtype = F.col("metrics_type")
     ok = (mtype.isin(*METRIC_TYPES)
           & ((mtype != "Gauge") | F.col("aggregation_func").isin(*AGGREGATIONS)))

@@ -129,11 +129,6 @@ def approx_metric_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return M.approx_histograms(_pairs(spark, folder))
 
 
-def metric_rows(pairs: DataFrame) -> DataFrame:
-    """Counter and Gauge rows of the metric store for a set of pairs."""
-    return M.counters(pairs).unionByName(M.gauges(pairs))
-
-
 def daily_sender_histograms(spark: SparkSession, folder: str) -> DataFrame:
     """Per day and sender: count, sum, mean, extremes and exact percentiles of purchases.
 
@@ -149,3 +144,170 @@ def daily_sender_histograms(spark: SparkSession, folder: str) -> DataFrame:
                       .alias("sender"),
                       F.col("value").alias("measure")))
     return M.exact_histograms(shaped, ["day", "sender"], "measure")
+
+
+def batch_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per arrival minute of the envelope topic: messages, decoded and rejected."""
+    env = E.envelope_decode(messages(spark, folder))
+    minute = F.date_trunc("minute", F.col("arrival_time")).alias("batch_start")
+    return env.groupBy(minute).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("error").isNull()).alias("decoded"),
+        F.count_if(F.col("error").isNotNull()).alias("rejected"))
+
+
+# File-configured metrics over the lines topic.
+
+def _file_pairs(spark: SparkSession, folder: str, validate: bool = True) -> DataFrame:
+    rules = R.file_rules(read_table(spark, folder, "rule_sets"), validate)
+    return M.route_by_name(E.decode_bare(messages(spark, folder)), rules)
+
+
+def coerced_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Lenient measures of line events for every rule-set metric with a field."""
+    pairs = _file_pairs(spark, folder, validate=False).where(F.col("aggregation_field").isNotNull())
+    return (M.with_coerced_measure(pairs).where(F.col("measure").isNotNull())
+            .select("msg_partition", "msg_offset", "line_no", "rule_set", "metrics_name", "measure"))
+
+
+def _floor_time(ts, seconds) -> "F.Column":
+    micros = F.lit(seconds).cast("bigint") * F.lit(1_000_000)
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / micros).cast("bigint") * micros)
+
+
+def per_batch_file_metrics(spark: SparkSession, folder: str, batch_seconds: int = 10) -> DataFrame:
+    """Each ten-second arrival batch of line events aggregated on its own."""
+    pairs = _file_pairs(spark, folder).withColumn(
+        "batch_start", _floor_time(F.col("arrival_time"), batch_seconds))
+    return M.file_metric_rows(pairs, "batch_start")
+
+
+def rule_window_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Event-time tumbling windows of each rule set's own length in seconds."""
+    pairs = _file_pairs(spark, folder).where(F.col("event_ts").isNotNull())
+    w_ms = F.col("window_seconds") * F.lit(1000)
+    start_ms = F.floor(F.unix_millis("event_ts") / w_ms).cast("bigint") * w_ms
+    pairs = pairs.withColumn("window_start", F.timestamp_millis(start_ms))
+    out = M.file_metric_rows(pairs, "window_start", ("window_seconds",))
+    end = F.col("window_start") + F.make_dt_interval(secs=F.col("window_seconds"))
+    return out.select("window_start", end.alias("window_end"), "metrics_name", "dimension",
+                      "value", "vcount")
+
+
+# The metrics job: decode, apply rules, upsert stores.
+
+def run_metrics_batch(spark: SparkSession, batch: DataFrame, rules: DataFrame, store_root: str,
+                      batch_id: int) -> dict[str, int]:
+    """Process one batch of messages into the metric and histogram stores.
+
+    Decoded events are persisted for the batch because they feed the metric
+    store, the histogram store, the rejects and the row counts.  Each store
+    commits the batch id with its data (see :mod:`rillflow.sinks.store`).
+    """
+    from rillflow.sinks import store as ST
+
+    decoded = E.envelope_decode(batch).persist()
+    try:
+        events = decoded.where(F.col("error").isNull()).drop("error", "line_no")
+        pairs = M.with_dimension(M.filter_matches(M.route(events, rules)))
+        now = F.current_timestamp()
+        rows = ST.stamp_times(M.store_rows(pairs), now)
+        ST.merge_batch(spark, f"{store_root}/metrics", batch_id, rows, M.merge_metrics)
+        ST.merge_batch(spark, f"{store_root}/histogram_counts", batch_id,
+                       M.histogram_value_counts(pairs), M.merge_value_counts)
+        rejects = decoded.where(F.col("error").isNotNull()).select(
+            "topic", "msg_partition", "msg_offset", "line_no", "error")
+        ST.merge_batch(spark, f"{store_root}/rejects", batch_id, rejects,
+                       lambda old, new: new if old is None else old.unionByName(new))
+        counts = decoded.agg(F.count(F.lit(1)).alias("messages"),
+                             F.count_if(F.col("error").isNull()).alias("decoded")).first()
+        return {"batch_id": batch_id, "messages": counts["messages"], "decoded": counts["decoded"],
+                "rejected": counts["messages"] - counts["decoded"]}
+    finally:
+        decoded.unpersist()
+
+
+STORE_COLUMNS = [*M.METRIC_KEY, "value", "vcount", "create_time", "update_time"]
+
+
+def read_metric_store(spark: SparkSession, store_root: str) -> DataFrame:
+    from rillflow.sinks import store as ST
+
+    cur = ST.current(spark, f"{store_root}/metrics")
+    return cur.select(*STORE_COLUMNS)
+
+
+def read_histogram_store(spark: SparkSession, store_root: str) -> DataFrame:
+    from rillflow.sinks import store as ST
+
+    counts = ST.current(spark, f"{store_root}/histogram_counts")
+    return M.histograms_from_counts(counts, M.METRIC_KEY)
+
+
+def event_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch run of the metrics job; returns the metric store it upserted."""
+    from rillflow.session import new_work_dir
+
+    rules = rules_accepted(spark, folder)
+    root = new_work_dir(spark, "metrics_store")
+    run_metrics_batch(spark, messages(spark, folder), rules, root, 0)
+    return read_metric_store(spark, root)
+
+
+def _arrival_split(spark: SparkSession, folder: str, cutoff: str):
+    msgs = messages(spark, folder)
+    at = F.to_timestamp(F.lit(cutoff))
+    return msgs.where(F.col("arrival_time") < at), msgs.where(F.col("arrival_time") >= at)
+
+
+def metric_store_merge(spark: SparkSession, folder: str,
+                       cutoff: str = "2026-03-05 00:00:00") -> DataFrame:
+    """Stored metrics (arrivals before the cutoff) merged with the rest by key.
+
+    The second merge commits batch id 1 with its rows; merging batch 1 again
+    is skipped, so the result is unchanged by a replay.
+    """
+    from rillflow.session import new_work_dir
+    from rillflow.sinks import store as ST
+
+    rules = rules_accepted(spark, folder)
+    before, after = _arrival_split(spark, folder, cutoff)
+    root = new_work_dir(spark, "metric_merge") + "/metrics"
+    for batch_id, part in ((0, before), (1, after), (1, after)):
+        pairs = M.with_dimension(M.filter_matches(M.route(E.decode_enveloped(part), rules)))
+        rows = ST.stamp_times(M.store_rows(pairs), F.current_timestamp())
+        ST.merge_batch(spark, root, batch_id, rows, M.merge_metrics)
+    return ST.current(spark, root).select(*M.METRIC_KEY, "value", "vcount")
+
+
+def _minute_batches(spark: SparkSession, folder: str) -> DataFrame:
+    ev = E.decode_enveloped(messages(spark, folder)).withColumn(
+        "batch_start", F.date_trunc("minute", F.col("arrival_time")))
+    return M.with_dimension(M.filter_matches(M.route(ev, rules_accepted(spark, folder))))
+
+
+def histogram_batch_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Histogram store accumulated per arrival minute with weighted percentiles.
+
+    Each (batch, key) gets its exact histogram row; the rows of a key then
+    merge with counts and sums added, extremes kept and percentiles averaged
+    with the batch counts as weights.
+    """
+    pairs = _minute_batches(spark, folder)
+    h = M._keyed(M.with_strict_measure(pairs.where(F.col("metrics_type") == "Histogram")))
+    per_batch = M.exact_histograms(h, ["batch_start", *M.METRIC_KEY], "measure")
+    return M.merge_weighted_histograms(None, per_batch.drop("batch_start"))
+
+
+def histogram_exact_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Histogram store accumulated per arrival minute as value counts.
+
+    Value counts of every batch add up by (key, value); percentiles are then
+    taken over the merged counts, so they equal those of a single pass.
+    """
+    pairs = _minute_batches(spark, folder)
+    h = M._keyed(M.with_strict_measure(pairs.where(F.col("metrics_type") == "Histogram")))
+    per_batch = M.value_counts(h, ["batch_start", *M.METRIC_KEY], "measure").withColumnRenamed(
+        "measure", "value")
+    merged = M.merge_value_counts(None, per_batch.drop("batch_start"))
+    return M.histograms_from_counts(merged, M.METRIC_KEY)
