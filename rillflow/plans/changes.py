@@ -104,3 +104,95 @@ def change_volume_by_table(spark: SparkSession, folder: str) -> DataFrame:
 def change_batch_relay(spark: SparkSession, folder: str) -> DataFrame:
     """One JSON message per delivery batch, as relayed to a topic."""
     return C.batch_messages(entries(spark, folder))
+
+
+# Reference SQL (DuckDB) over the same tables, for testing the queries above.
+
+_DISTINCT_ENTRIES = """
+WITH e AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY log_file, log_offset ORDER BY batch_id) AS rn
+    FROM binlog_entries) WHERE rn = 1),
+c AS (
+  SELECT *, CASE event_type WHEN 'INSERT' THEN 'I' WHEN 'UPDATE' THEN 'U' WHEN 'DELETE' THEN 'D'
+      WHEN 'CREATE' THEN 'C' WHEN 'ALTER' THEN 'A' WHEN 'ERASE' THEN 'E' WHEN 'TRUNCATE' THEN 'T'
+      WHEN 'RENAME' THEN 'R' WHEN 'CINDEX' THEN 'CI' WHEN 'DINDEX' THEN 'DI' WHEN 'QUERY' THEN 'Q'
+      END AS code
+  FROM e WHERE entry_type = 'ROWDATA')
+"""
+
+DATA_ENTRIES_SQL = _DISTINCT_ENTRIES + """
+SELECT log_file, log_offset, schema_name, table_name, event_type, execute_time, event_length,
+       CAST(len(rows) AS INTEGER) AS n_rows
+FROM c WHERE event_type IS NOT NULL AND event_type <> 'QUERY'
+"""
+
+CLASSIFY_CHANGES_SQL = _DISTINCT_ENTRIES + """
+SELECT log_file, log_offset, event_type, code,
+       COALESCE(code IN ('I', 'U', 'D'), false) AS is_dml,
+       COALESCE(code IN ('C', 'A', 'E', 'T', 'R', 'CI', 'DI'), false) AS is_ddl
+FROM c
+"""
+
+DDL_CHANGES_SQL = _DISTINCT_ENTRIES + """
+SELECT log_file, log_offset, schema_name, table_name, code, execute_time,
+       event_length AS size, sql, ddl_schema_name
+FROM c WHERE code IN ('C', 'A', 'E', 'T', 'R', 'CI', 'DI')
+"""
+
+EXPLODE_CHANGES_SQL = _DISTINCT_ENTRIES + """
+SELECT log_file, log_offset, CAST(generate_subscripts(rows, 1) - 1 AS INTEGER) AS row_index,
+       schema_name, table_name, code, execute_time,
+       CAST(trunc(event_length / len(rows)) AS BIGINT) AS size
+FROM c WHERE code IN ('I', 'U', 'D') AND len(rows) > 0
+"""
+
+TRANSACTION_MARKERS_SQL = _DISTINCT_ENTRIES.replace("WHERE entry_type = 'ROWDATA'", "") + """
+SELECT log_file, log_offset,
+       CASE WHEN entry_type = 'TRANSACTIONBEGIN' THEN 'begin' ELSE 'end' END AS kind,
+       execute_time,
+       CASE WHEN entry_type = 'TRANSACTIONBEGIN' THEN thread_id END AS thread_id,
+       CASE WHEN entry_type = 'TRANSACTIONEND' THEN transaction_id END AS transaction_id
+FROM e WHERE entry_type IN ('TRANSACTIONBEGIN', 'TRANSACTIONEND')
+"""
+
+CHANGE_BATCH_SUMMARY_SQL = """
+WITH e AS (SELECT DISTINCT batch_id, log_file, log_offset, execute_time, event_length
+           FROM binlog_entries),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY batch_id ORDER BY log_file, log_offset) AS a,
+             ROW_NUMBER() OVER (PARTITION BY batch_id ORDER BY log_file DESC, log_offset DESC) AS z,
+             log_file || ':' || CAST(log_offset AS VARCHAR) || ':' || CAST(execute_time AS VARCHAR)
+               || '(' || strftime(make_timestamp(execute_time * 1000), '%Y-%m-%d %H:%M:%S') || ')'
+               AS pos
+      FROM e)
+SELECT batch_id, COUNT(*) AS entries, SUM(event_length) AS total_bytes,
+       MAX(CASE WHEN a = 1 THEN pos END) AS first_position,
+       MAX(CASE WHEN z = 1 THEN pos END) AS last_position
+FROM r GROUP BY batch_id
+"""
+
+REPLICATION_LAG_SQL = """
+WITH e AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY log_file, log_offset ORDER BY batch_id) AS rn
+    FROM binlog_entries) WHERE rn = 1),
+now AS (SELECT MAX(execute_time) AS now_ms FROM binlog_entries)
+SELECT log_file, log_offset, execute_time, now_ms - execute_time AS lag_ms,
+       CASE WHEN now_ms - execute_time > 100000 THEN 'MEDIA' ELSE 'BASE' END AS label
+FROM e, now
+WHERE entry_type = 'ROWDATA' AND event_type IS NOT NULL AND event_type <> 'QUERY'
+"""
+
+CHANGE_VOLUME_BY_TABLE_SQL = _DISTINCT_ENTRIES + """,
+rec AS (
+  SELECT schema_name, table_name, code, execute_time,
+         CAST(trunc(event_length / len(rows)) AS BIGINT) AS size
+  FROM c, range(len(rows)) t(i) WHERE code IN ('I', 'U', 'D') AND len(rows) > 0
+  UNION ALL
+  SELECT schema_name, table_name, code, execute_time, event_length AS size
+  FROM c WHERE code IN ('C', 'A', 'E', 'T', 'R', 'CI', 'DI'))
+SELECT schema_name, table_name, code,
+       date_trunc('minute', make_timestamp(execute_time * 1000)) AS minute,
+       COUNT(*) AS records, SUM(size) AS bytes
+FROM rec GROUP BY ALL
+"""

@@ -311,3 +311,34 @@ def histogram_exact_merge(spark: SparkSession, folder: str) -> DataFrame:
         "measure", "value")
     merged = M.merge_value_counts(None, per_batch.drop("batch_start"))
     return M.histograms_from_counts(merged, M.METRIC_KEY)
+
+
+# Reference SQL (DuckDB) over the same tables, for testing the queries above.
+
+DAILY_SENDER_HISTOGRAMS_SQL = """
+WITH s AS (
+  SELECT CAST(ts AS DATE) AS day,
+         CASE WHEN user_id % 2 = 0 THEN 'App' ELSE 'Web' END AS sender, value
+  FROM events
+  WHERE ts IS NOT NULL AND user_id IS NOT NULL AND value IS NOT NULL
+    AND event_type = 'purchase'),
+r AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY day, sender ORDER BY value) - 1 AS i,
+         COUNT(*) OVER (PARTITION BY day, sender) AS n
+  FROM s)
+SELECT day, sender, COUNT(*) AS vcount, SUM(value) AS vsum, AVG(value) AS vmean,
+       MIN(value) AS vmin, MAX(value) AS vmax,
+       MAX(CASE WHEN i = FLOOR((n - 1) * 0.5 + 0.5) THEN value END) AS p50,
+       MAX(CASE WHEN i = FLOOR((n - 1) * 0.75 + 0.5) THEN value END) AS p75,
+       MAX(CASE WHEN i = FLOOR((n - 1) * 0.95 + 0.5) THEN value END) AS p95,
+       MAX(CASE WHEN i = FLOOR((n - 1) * 0.99 + 0.5) THEN value END) AS p99,
+       MAX(CASE WHEN i = FLOOR((n - 1) * 0.999 + 0.5) THEN value END) AS p999
+FROM r GROUP BY day, sender
+"""
+
+ACTIVE_METRIC_RULES_SQL = """
+SELECT m.id AS rule_id, m.job_id, j.sender, j.event_name, m.metrics_name, m.metrics_type,
+       m.metrics_config
+FROM job_metrics m JOIN event_jobs j ON j.id = m.job_id
+WHERE m.is_valid = 1 AND j.is_valid = 1
+"""
