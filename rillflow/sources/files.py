@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rillflow.session import work_root
 from rillflow.sinks.files import delimited_options
 
 CORRUPT_COLUMN = "_corrupt_record"
@@ -54,7 +55,10 @@ def delimited_scan(spark: SparkSession, paths, schema: StructType, delimiter: st
     full = StructType([*schema.fields]).add(CORRUPT_COLUMN, "string")
     df = (spark.read.options(**opts).option("multiLine", "true").option("mode", "PERMISSIVE")
           .option("columnNameOfCorruptRecord", CORRUPT_COLUMN).schema(full).csv(paths))
-    flagged = df.withColumn("_malformed", F.col(CORRUPT_COLUMN).isNotNull())
+    # Parse once into the shared checkpoint folder: the rows and the malformed
+    # lines are then two filters over the same parsed table.
+    work_root(spark)
+    flagged = df.checkpoint(eager=True).withColumn("_malformed", F.col(CORRUPT_COLUMN).isNotNull())
     rows = flagged.where(~F.col("_malformed")).drop(CORRUPT_COLUMN, "_malformed")
     malformed = flagged.where(F.col("_malformed")).select(CORRUPT_COLUMN)
     return rows, malformed
