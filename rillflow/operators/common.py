@@ -17,6 +17,19 @@ def broadcast_if_small(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(small) if n <= limit else small
 
 
+def as_local(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """A small catalog table computed once and held as a local relation.
+
+    Rules and job definitions are read once at the start of a job; holding
+    them as a local relation keeps every later plan from re-reading and
+    re-validating them.  A table over ``limit`` rows stays distributed.
+    """
+    rows = df.limit(limit + 1).collect()
+    if len(rows) > limit:
+        return df
+    return df.sparkSession.createDataFrame(rows, df.schema)
+
+
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
                limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join ``big`` with a side expected to be small, broadcasting it when it is."""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.operators import events as E
+from rillflow.operators.common import as_local
 from rillflow.operators import metrics as M
 from rillflow.operators import rules as R
 from rillflow.tables import read_table
@@ -22,8 +23,9 @@ def messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rules_accepted(spark: SparkSession, folder: str) -> DataFrame:
-    return R.accepted_rules(read_table(spark, folder, "event_jobs"),
-                            read_table(spark, folder, "job_metrics"))
+    """Accepted metric rules, read and validated once per job."""
+    return as_local(R.accepted_rules(read_table(spark, folder, "event_jobs"),
+                                     read_table(spark, folder, "job_metrics")))
 
 
 def split_event_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +82,8 @@ def rule_filter_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return M.with_dimension(M.filter_matches(_routed(spark, folder)))
+    return M.measured_pairs(E.decode_enveloped(messages(spark, folder)),
+                            rules_accepted(spark, folder))
 
 
 def metric_dimensions(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,7 +162,7 @@ def batch_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 # File-configured metrics over the lines topic.
 
 def _file_pairs(spark: SparkSession, folder: str, validate: bool = True) -> DataFrame:
-    rules = R.file_rules(read_table(spark, folder, "rule_sets"), validate)
+    rules = as_local(R.file_rules(read_table(spark, folder, "rule_sets"), validate))
     return M.route_by_name(E.decode_bare(messages(spark, folder)), rules)
 
 
@@ -209,7 +212,7 @@ def run_metrics_batch(spark: SparkSession, batch: DataFrame, rules: DataFrame, s
     decoded = E.envelope_decode(batch).persist()
     try:
         events = decoded.where(F.col("error").isNull()).drop("error", "line_no")
-        pairs = M.with_dimension(M.filter_matches(M.route(events, rules)))
+        pairs = M.measured_pairs(events, rules)
         now = F.current_timestamp()
         rows = ST.stamp_times(M.store_rows(pairs), now)
         ST.merge_batch(spark, f"{store_root}/metrics", batch_id, rows, M.merge_metrics)
@@ -274,7 +277,7 @@ def metric_store_merge(spark: SparkSession, folder: str,
     before, after = _arrival_split(spark, folder, cutoff)
     root = new_work_dir(spark, "metric_merge") + "/metrics"
     for batch_id, part in ((0, before), (1, after), (1, after)):
-        pairs = M.with_dimension(M.filter_matches(M.route(E.decode_enveloped(part), rules)))
+        pairs = M.measured_pairs(E.decode_enveloped(part), rules)
         rows = ST.stamp_times(M.store_rows(pairs), F.current_timestamp())
         ST.merge_batch(spark, root, batch_id, rows, M.merge_metrics)
     return ST.current(spark, root).select(*M.METRIC_KEY, "value", "vcount")
@@ -283,7 +286,7 @@ def metric_store_merge(spark: SparkSession, folder: str,
 def _minute_batches(spark: SparkSession, folder: str) -> DataFrame:
     ev = E.decode_enveloped(messages(spark, folder)).withColumn(
         "batch_start", F.date_trunc("minute", F.col("arrival_time")))
-    return M.with_dimension(M.filter_matches(M.route(ev, rules_accepted(spark, folder))))
+    return M.measured_pairs(ev, rules_accepted(spark, folder))
 
 
 def histogram_batch_merge(spark: SparkSession, folder: str) -> DataFrame:
