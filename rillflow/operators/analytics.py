@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rillflow.operators.common import materialize
+
 
 def summary_stats(df: DataFrame, col: str) -> DataFrame:
     """Global sum, mean, maximum and count of non-null values of ``col``."""
@@ -35,9 +37,10 @@ def expand_range(df: DataFrame, col: str, out: str = "k") -> DataFrame:
 
 
 def _slices(df: DataFrame, by: list[str], order: list[Column]) -> DataFrame:
+    """Range slices numbered by partition, checkpointed so all branches agree."""
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *[F.col(b) for b in by], *order).withColumn(
-        "_pid", F.spark_partition_id())
+    return materialize(df.repartitionByRange(n, *[F.col(b) for b in by], *order).withColumn(
+        "_pid", F.spark_partition_id()))
 
 
 def _by_cond(left: DataFrame, right: DataFrame, by: list[str], prefix: str) -> Column:

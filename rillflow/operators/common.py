@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillflow.session import work_root
+
 # Largest side, in rows, that may be broadcast to every executor.  Catalog
 # tables (rules, jobs, rule sets) stay far below it; above it the join falls
 # back to a shuffle join, where adaptive execution splits skewed partitions.
@@ -39,3 +41,15 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
 def distinct_positions(df: DataFrame, keys: list[str]) -> DataFrame:
     """One row per position; rows sharing a position are copies of one another."""
     return df.dropDuplicates(keys)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from there.
+
+    Used where one computed layout (such as range partitions numbered by
+    ``spark_partition_id``) feeds several branches of a plan: every branch
+    then sees the same rows in the same slices, and a lost executor recovers
+    from the checkpoint instead of recomputing a different layout.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)

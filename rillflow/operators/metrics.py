@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillflow.functions import json as J
-from rillflow.operators.common import broadcast_if_small
+from rillflow.operators.common import broadcast_if_small, materialize
 from rillflow.operators.rules import passes_filters
 
 METRIC_KEY = ["event_time", "sender", "metrics_name", "dimension"]
@@ -128,14 +128,15 @@ def histograms_from_counts(counts: DataFrame, keys: list[str], value: str = "val
 
     No group is ever gathered into one task: the value counts are range
     partitioned by ``(keys, value)`` so a hot key spreads over many
-    partitions; per-partition subtotals (at most keys + partitions rows) give
+    partitions (checkpointed, so every branch sees the same slices);
+    per-partition subtotals (at most keys + partitions rows) give
     each slice its rank offset; ranks inside a slice come from a window over
     that slice only; the final aggregate is combined map-side.
     """
     spark = counts.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (counts.repartitionByRange(n_parts, *keys, value)
-              .withColumn("_pid", F.spark_partition_id()))
+    ranged = materialize(counts.repartitionByRange(n_parts, *keys, value)
+                         .withColumn("_pid", F.spark_partition_id()))
     slices = ranged.groupBy("_pid", *keys).agg(F.sum(cnt).alias("_slice_n"))
     by_key = Window.partitionBy(*keys)
     before = by_key.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
