@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rillflow.operators.common import broadcast_if_small
+
 SOURCE_COLUMNS = ["member_id", "member_name", "email", "tier", "points", "city", "status",
                   "updated_at", "referrer_code"]
 SNAPSHOT_COLUMNS = ["dw_key", "dw_updated_at", *SOURCE_COLUMNS]
@@ -180,6 +182,10 @@ def ledger_runs(df: DataFrame, at: str, label: str = "run_label") -> DataFrame:
 
 
 def not_yet_loaded(runs: DataFrame, loaded_labels: DataFrame, label: str = "run_label") -> DataFrame:
-    """Rows of runs whose label the ledger does not hold yet."""
-    labels = loaded_labels.select(label).distinct()
+    """Rows of runs whose label the ledger does not hold yet.
+
+    A run label holds a whole run, so a shuffle join on it would send each run
+    to one task; the distinct labels (one row per run) are broadcast instead.
+    """
+    labels = broadcast_if_small(loaded_labels.select(label).distinct())
     return runs.join(labels, label, "left_anti")
