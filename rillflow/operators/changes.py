@@ -350,4 +350,4 @@ def batch_messages(entries: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_entries"), F.sum("event_length").alias("total_bytes"),
         F.array_sort(F.collect_list(F.struct(*cols))).alias("_entries"))
     return agg.select("batch_id", "n_entries", "total_bytes",
-                      F.to_json("_entries").alias("message"))
+                      F.to_json("_entries", {"ignoreNullFields": "false"}).alias("message"))
