@@ -85,6 +85,10 @@ def envelope_decode(messages: DataFrame, dedup: bool = True) -> DataFrame:
     Each JSON text is parsed exactly once.
     """
     msgs = topic_messages(messages, ENVELOPE_TOPIC, dedup)
+    return _decode_envelopes(msgs)
+
+
+def _decode_envelopes(msgs: DataFrame) -> DataFrame:
     keep = ["topic", *POSITION, "arrival_time"]
     outer = msgs.select(*keep, F.col("value").isNull().alias("_no_value"),
                         J.as_object(J.parse(F.col("value"))).alias("_outer"))
@@ -150,6 +154,34 @@ def decode_enveloped(messages: DataFrame, dedup: bool = True) -> DataFrame:
     return envelope_decode(messages, dedup).where(F.col("error").isNull()).drop("error", "line_no")
 
 
+def decode_slim(messages: DataFrame, members: list[str]) -> DataFrame:
+    """Envelope messages decoded with an ``error``, keeping only the payload
+    members rules read, one row per position.
+
+    Decoding is per row, so it runs before the removal of repeated
+    deliveries; the shuffle that removes them then moves a few small columns
+    per message instead of the whole message text.  ``payload_obj`` holds
+    just ``members`` (an absent member maps to NULL, which reads as absent).
+    """
+    msgs = topic_messages(messages, ENVELOPE_TOPIC, dedup=False)
+    decoded = _decode_envelopes(msgs)
+    obj = F.col("payload_obj")
+    pairs = []
+    for m in sorted(set(members)):
+        pairs += [F.lit(m), J.member(obj, m)]
+    pruned = (F.create_map(*pairs) if pairs
+              else F.create_map().cast("map<string,variant>"))
+    slim = decoded.select("topic", *POSITION, "arrival_time", "line_no", "error", "event_ts",
+                          "event_minute", "sender", "name",
+                          F.when(F.col("error").isNull(), pruned).alias("payload_obj"))
+    return slim.dropDuplicates(["topic", *POSITION])
+
+
+def decode_for_metrics(messages: DataFrame, members: list[str]) -> DataFrame:
+    """Decoded events of :func:`decode_slim` (rejects left out)."""
+    return decode_slim(messages, members).where(F.col("error").isNull()).drop("error", "line_no")
+
+
 def decode_bare(messages: DataFrame) -> DataFrame:
     """Decoded lines-topic events, keeping the typed payload for later steps."""
     return lines_decode(messages).where(F.col("error").isNull()).drop("error")

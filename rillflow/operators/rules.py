@@ -118,6 +118,17 @@ def accepted_rules(event_jobs: DataFrame, job_metrics: DataFrame) -> DataFrame:
     return load_check(active_rules(event_jobs, job_metrics)).where(F.col("accepted"))
 
 
+def referenced_members(rules: DataFrame) -> list[str]:
+    """Payload member names any rule reads: filter keys, dimension and measure fields."""
+    rows = rules.select(
+        F.array_distinct(F.concat(
+            F.transform(F.coalesce("filters", F.array().cast(
+                "array<struct<key:string,op:string,vals:array<struct<k:string,num:double,"
+                "txt:string>>,pattern:string>>")), lambda f: f["key"]),
+            F.array("dimension_field", "aggregation_field"))).alias("m")).collect()
+    return sorted({m for r in rows for m in r["m"] if m is not None})
+
+
 def passes_filters(filters: Column, payload_obj: Column) -> Column:
     """True when the payload passes every compiled filter (no filters pass)."""
     def one(f: Column) -> Column:

@@ -66,8 +66,14 @@ def rule_load_check(spark: SparkSession, folder: str) -> DataFrame:
         "dimension_format", "aggregation_field", "aggregation_func")
 
 
+def metric_events(spark: SparkSession, folder: str, rules: DataFrame) -> DataFrame:
+    """Decoded envelope events carrying only the payload members the rules read."""
+    return E.decode_for_metrics(messages(spark, folder), R.referenced_members(rules))
+
+
 def _routed(spark: SparkSession, folder: str) -> DataFrame:
-    return M.route(E.decode_enveloped(messages(spark, folder)), rules_accepted(spark, folder))
+    rules = rules_accepted(spark, folder)
+    return M.route(metric_events(spark, folder, rules), rules)
 
 
 def route_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,8 +88,8 @@ def rule_filter_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return M.measured_pairs(E.decode_enveloped(messages(spark, folder)),
-                            rules_accepted(spark, folder))
+    rules = rules_accepted(spark, folder)
+    return M.measured_pairs(metric_events(spark, folder, rules), rules)
 
 
 def metric_dimensions(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,7 +215,7 @@ def run_metrics_batch(spark: SparkSession, batch: DataFrame, rules: DataFrame, s
     """
     from rillflow.sinks import store as ST
 
-    decoded = E.envelope_decode(batch).persist()
+    decoded = E.decode_slim(batch, R.referenced_members(rules)).persist()
     try:
         events = decoded.where(F.col("error").isNull()).drop("error", "line_no")
         pairs = M.measured_pairs(events, rules)
@@ -276,17 +282,19 @@ def metric_store_merge(spark: SparkSession, folder: str,
     rules = rules_accepted(spark, folder)
     before, after = _arrival_split(spark, folder, cutoff)
     root = new_work_dir(spark, "metric_merge") + "/metrics"
+    members = R.referenced_members(rules)
     for batch_id, part in ((0, before), (1, after), (1, after)):
-        pairs = M.measured_pairs(E.decode_enveloped(part), rules)
+        pairs = M.measured_pairs(E.decode_for_metrics(part, members), rules)
         rows = ST.stamp_times(M.store_rows(pairs), F.current_timestamp())
         ST.merge_batch(spark, root, batch_id, rows, M.merge_metrics)
     return ST.current(spark, root).select(*M.METRIC_KEY, "value", "vcount")
 
 
 def _minute_batches(spark: SparkSession, folder: str) -> DataFrame:
-    ev = E.decode_enveloped(messages(spark, folder)).withColumn(
+    rules = rules_accepted(spark, folder)
+    ev = metric_events(spark, folder, rules).withColumn(
         "batch_start", F.date_trunc("minute", F.col("arrival_time")))
-    return M.measured_pairs(ev, rules_accepted(spark, folder))
+    return M.measured_pairs(ev, rules)
 
 
 def histogram_batch_merge(spark: SparkSession, folder: str) -> DataFrame:
