@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillflow.functions import json as J
+from rillflow.operators.common import spread
 
 ENVELOPE_TOPIC = "app.events"
 LINES_TOPIC = "app.events.lines"
@@ -163,7 +164,7 @@ def decode_slim(messages: DataFrame, members: list[str]) -> DataFrame:
     per message instead of the whole message text.  ``payload_obj`` holds
     just ``members`` (an absent member maps to NULL, which reads as absent).
     """
-    msgs = topic_messages(messages, ENVELOPE_TOPIC, dedup=False)
+    msgs = spread(topic_messages(messages, ENVELOPE_TOPIC, dedup=False))
     decoded = _decode_envelopes(msgs)
     obj = F.col("payload_obj")
     pairs = []
