@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillflow.functions.time import minute_of
+
 COLUMN_TYPE = ("struct<index:int,name:string,sql_type:int,value:string,"
                "is_key:boolean,is_null:boolean,updated:boolean>")
 COLUMNS_TYPE = f"array<{COLUMN_TYPE}>"
@@ -332,7 +334,7 @@ def volume_by_table(entries: DataFrame) -> DataFrame:
                                         "execute_time", "size")
     ddl = ddl_changes(entries).select("schema_name", "table_name", "code",
                                       "execute_time", "size")
-    minute = F.date_trunc("minute", F.timestamp_millis(F.col("execute_time")))
+    minute = minute_of(F.col("execute_time"))
     return (rows.unionByName(ddl).withColumn("minute", minute)
             .groupBy("schema_name", "table_name", "code", "minute")
             .agg(F.count(F.lit(1)).alias("records"), F.sum("size").alias("bytes")))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillflow.functions import time as TM
 from rillflow.operators import events as E
 from rillflow.operators.common import as_local
 from rillflow.operators import metrics as M
@@ -179,24 +180,18 @@ def coerced_measures(spark: SparkSession, folder: str) -> DataFrame:
             .select("msg_partition", "msg_offset", "line_no", "rule_set", "metrics_name", "measure"))
 
 
-def _floor_time(ts, seconds) -> "F.Column":
-    micros = F.lit(seconds).cast("bigint") * F.lit(1_000_000)
-    return F.timestamp_micros(F.floor(F.unix_micros(ts) / micros).cast("bigint") * micros)
-
-
 def per_batch_file_metrics(spark: SparkSession, folder: str, batch_seconds: int = 10) -> DataFrame:
     """Each ten-second arrival batch of line events aggregated on its own."""
     pairs = _file_pairs(spark, folder).withColumn(
-        "batch_start", _floor_time(F.col("arrival_time"), batch_seconds))
+        "batch_start", TM.floor_seconds(F.col("arrival_time"), batch_seconds))
     return M.file_metric_rows(pairs, "batch_start")
 
 
 def rule_window_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Event-time tumbling windows of each rule set's own length in seconds."""
     pairs = _file_pairs(spark, folder).where(F.col("event_ts").isNotNull())
-    w_ms = F.col("window_seconds") * F.lit(1000)
-    start_ms = F.floor(F.unix_millis("event_ts") / w_ms).cast("bigint") * w_ms
-    pairs = pairs.withColumn("window_start", F.timestamp_millis(start_ms))
+    pairs = pairs.withColumn("window_start",
+                             TM.floor_seconds(F.col("event_ts"), F.col("window_seconds")))
     out = M.file_metric_rows(pairs, "window_start", ("window_seconds",))
     end = F.col("window_start") + F.make_dt_interval(secs=F.col("window_seconds"))
     return out.select("window_start", end.alias("window_end"), "metrics_name", "dimension",

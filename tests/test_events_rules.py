@@ -227,3 +227,17 @@ def test_mean_merge_is_count_weighted(spark):
     a = spark.createDataFrame([(t, "A", "m", "_ALL_", "mean", 10.0, 1, 10.0, t, t)], schema)
     b = spark.createDataFrame([(t, "A", "m", "_ALL_", "mean", 20.0, 1, 20.0, t, t)], schema)
     assert M.merge_metrics(a, b).first().value == 15.0
+
+
+def test_time_and_text_functions(spark):
+    from rillflow.functions import text as T
+    from rillflow.functions import time as TM
+
+    df = spark.createDataFrame([("a,,b,,", "20240102", 1704067207179)], "s string, d string, ms bigint")
+    row = df.select(T.tokens(F.col("s"), ",").alias("t"), TM.parse_times(F.col("d")).alias("p"),
+                    TM.minute_of(F.col("ms")).alias("m"), TM.run_label(TM.minute_of(F.col("ms"))).alias("r"),
+                    T.tokens(F.lit(""), ",").alias("e")).first()
+    import datetime as dt
+    assert row.t == ["a", "", "b"] and row.e == []
+    assert row.p == dt.datetime(2024, 1, 2)
+    assert row.m == dt.datetime(2024, 1, 1, 0, 0) and row.r == "202401010000"
