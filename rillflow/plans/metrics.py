@@ -216,9 +216,10 @@ def run_metrics_batch(spark: SparkSession, batch: DataFrame, rules: DataFrame, s
         pairs = M.measured_pairs(events, rules)
         now = F.current_timestamp()
         rows = ST.stamp_times(M.store_rows(pairs), now)
-        ST.merge_batch(spark, f"{store_root}/metrics", batch_id, rows, M.merge_metrics)
-        ST.merge_batch(spark, f"{store_root}/histogram_counts", batch_id,
-                       M.histogram_value_counts(pairs), M.merge_value_counts)
+        ST.merge_batch_by_day(spark, f"{store_root}/metrics", batch_id, rows, M.merge_metrics,
+                              "event_time")
+        ST.merge_batch_by_day(spark, f"{store_root}/histogram_counts", batch_id,
+                              M.histogram_value_counts(pairs), M.merge_value_counts, "event_time")
         rejects = decoded.where(F.col("error").isNotNull()).select(
             "topic", "msg_partition", "msg_offset", "line_no", "error")
         ST.merge_batch(spark, f"{store_root}/rejects", batch_id, rejects,
@@ -237,14 +238,14 @@ STORE_COLUMNS = [*M.METRIC_KEY, "value", "vcount", "create_time", "update_time"]
 def read_metric_store(spark: SparkSession, store_root: str) -> DataFrame:
     from rillflow.sinks import store as ST
 
-    cur = ST.current(spark, f"{store_root}/metrics")
+    cur = ST.current_by_day(spark, f"{store_root}/metrics")
     return cur.select(*STORE_COLUMNS)
 
 
 def read_histogram_store(spark: SparkSession, store_root: str) -> DataFrame:
     from rillflow.sinks import store as ST
 
-    counts = ST.current(spark, f"{store_root}/histogram_counts")
+    counts = ST.current_by_day(spark, f"{store_root}/histogram_counts")
     return M.histograms_from_counts(counts, M.METRIC_KEY)
 
 
