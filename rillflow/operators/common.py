@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from rillflow.session import work_root
 
 # Largest side, in rows, that may be broadcast to every executor.  Catalog
-# tables (rules, jobs, rule sets) stay far below it; above it the join falls
-# back to a shuffle join, where adaptive execution splits skewed partitions.
-BROADCAST_ROW_LIMIT = 200_000
+# rows (rules with their compiled filters, jobs, rule sets, run labels) are
+# well under 1 KiB, so the broadcast stays below about 50 MiB; above the
+# limit the join falls back to a shuffle join, where adaptive execution
+# splits skewed partitions.
+BROADCAST_ROW_LIMIT = 50_000
 
 
 def broadcast_if_small(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -32,17 +34,6 @@ def as_local(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, df.schema)
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``big`` with a side expected to be small, broadcasting it when it is."""
-    return big.join(broadcast_if_small(small, limit), on, how)
-
-
-def distinct_positions(df: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per position; rows sharing a position are copies of one another."""
-    return df.dropDuplicates(keys)
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and continue from there.
 
