@@ -42,6 +42,22 @@ def as_array(v: Column) -> Column:
     return F.try_variant_get(v, "$", "array<variant>")
 
 
+def is_object(v: Column) -> Column:
+    """True for a JSON object; a cast to an empty struct succeeds only for objects."""
+    return F.try_variant_get(v, "$", "struct<>").isNotNull()
+
+
+def get(v: Column, name: str) -> Column:
+    """Top-level member ``name`` of a variant object (a dot in the name is literal).
+
+    NULL when ``v`` is not an object or lacks the member; a JSON null member
+    is a variant null.
+    """
+    if any(ch in name for ch in "'\\[]"):
+        return member(as_object(v), name)
+    return F.try_variant_get(v, f"$['{name}']", "variant")
+
+
 def member(obj: Column, name) -> Column:
     """Member ``name`` (a column or a literal) of an object map; NULL if absent."""
     name_col = name if isinstance(name, Column) else F.lit(name)

@@ -60,12 +60,9 @@ def _event_time(ts_v: Column) -> Column:
     return F.when(in_range, F.timestamp_millis(F.when(in_range, ms)))
 
 
-def _event_fields(event_obj: Column) -> dict[str, Column]:
-    ts_v = J.member(event_obj, "timestamp")
-    sender_v = J.member(event_obj, "sender")
-    name_v = J.member(event_obj, "name")
-    data_v = J.member(event_obj, "data")
-    return {"ts_v": ts_v, "sender_v": sender_v, "name_v": name_v, "data_v": data_v}
+def _event_fields(event: Column) -> dict[str, Column]:
+    return {k: J.get(event, m) for k, m in (("ts_v", "timestamp"), ("sender_v", "sender"),
+                                             ("name_v", "name"), ("data_v", "data"))}
 
 
 def _decoded_columns(f: dict[str, Column]) -> dict[str, Column]:
@@ -73,11 +70,17 @@ def _decoded_columns(f: dict[str, Column]) -> dict[str, Column]:
         "event_ts": _event_time(f["ts_v"]),
         "sender": J.as_string(f["sender_v"]),
         "name": J.as_string(f["name_v"]),
-        "payload_obj": J.as_object(f["data_v"]),
-        "payload": J.json_text(f["data_v"]),
+        "data_v": f["data_v"],
     }
 
 
+def _with_payload(decoded: DataFrame) -> DataFrame:
+    """Add the payload as a member map and as JSON text, computed only where used."""
+    data = F.col("data_v")
+    return decoded.withColumn("payload_obj", J.as_object(data)).withColumn(
+        "payload", J.json_text(data)).drop("data_v")
+
+
 def envelope_decode(messages: DataFrame, dedup: bool = True) -> DataFrame:
     """Envelope-topic messages with decoded event columns and an ``error``.
 
@@ -86,29 +89,33 @@ def envelope_decode(messages: DataFrame, dedup: bool = True) -> DataFrame:
     Each JSON text is parsed exactly once.
     """
     msgs = topic_messages(messages, ENVELOPE_TOPIC, dedup)
-    return _decode_envelopes(msgs)
+    return _with_payload(_decode_envelopes(msgs))
 
 
 def _decode_envelopes(msgs: DataFrame) -> DataFrame:
+    """Decode envelopes; members are read by path, and object checks (which
+    walk a whole value) run only on the rare rows whose members are missing."""
     keep = ["topic", *POSITION, "arrival_time"]
     outer = msgs.select(*keep, F.col("value").isNull().alias("_no_value"),
-                        J.as_object(J.parse(F.col("value"))).alias("_outer"))
-    data_member = J.member(F.col("_outer"), "data")
-    inner = outer.select(*keep, "_no_value", F.col("_outer").isNull().alias("_bad_outer"),
-                         F.when(J.is_string(data_member), J.as_string(data_member))
-                         .alias("_inner_text"))
+                        J.parse(F.col("value")).alias("_outer"))
+    data_member = J.get(F.col("_outer"), "data")
+    text = F.when(J.is_string(data_member), J.as_string(data_member))
+    bad_outer = F.col("_outer").isNull() | (text.isNull() & ~J.is_object(F.col("_outer")))
+    inner = outer.select(*keep, "_no_value", bad_outer.alias("_bad_outer"),
+                         text.alias("_inner_text"))
     event = inner.select(*keep, "_no_value", "_bad_outer",
                          F.col("_inner_text").isNull().alias("_no_text"),
-                         J.as_object(J.parse(F.col("_inner_text"))).alias("_event"))
+                         J.parse(F.col("_inner_text")).alias("_event"))
     f = _event_fields(F.col("_event"))
     missing = (J.is_null_value(f["ts_v"]) | J.is_null_value(f["sender_v"])
                | J.is_null_value(f["name_v"]) | J.is_null_value(f["data_v"]))
     bad_type = (~J.is_string(f["sender_v"]) | ~J.is_string(f["name_v"])
-                | J.as_object(f["data_v"]).isNull() | _event_time(f["ts_v"]).isNull())
+                | ~J.is_object(f["data_v"]) | _event_time(f["ts_v"]).isNull())
+    bad_inner = F.col("_event").isNull() | (missing & ~J.is_object(F.col("_event")))
     error = (F.when(F.col("_no_value"), F.lit("null_value"))
               .when(F.col("_bad_outer"), F.lit("bad_outer_json"))
               .when(F.col("_no_text"), F.lit("data_not_string"))
-              .when(F.col("_event").isNull(), F.lit("bad_inner_json"))
+              .when(bad_inner, F.lit("bad_inner_json"))
               .when(missing, F.lit("missing_member"))
               .when(bad_type, F.lit("bad_type")))
     fields = {"line_no": F.lit(0), "error": error, **_decoded_columns(f)}
@@ -137,17 +144,18 @@ def lines_decode(messages: DataFrame) -> DataFrame:
     keep = ["topic", *POSITION, "arrival_time", "line_no"]
     lines = split_lines(messages).select(
         "topic", *POSITION, "arrival_time", F.col("line_no").cast("int").alias("line_no"),
-        J.as_object(J.parse(F.col("line"))).alias("_event"))
+        J.parse(F.col("line")).alias("_event"))
     f = _event_fields(F.col("_event"))
     missing = (J.is_null_value(f["sender_v"]) | J.is_null_value(f["name_v"])
                | J.is_null_value(f["data_v"]))
     bad_type = (~J.is_string(f["sender_v"]) | ~J.is_string(f["name_v"])
-                | J.as_object(f["data_v"]).isNull())
-    error = (F.when(F.col("_event").isNull(), F.lit("bad_inner_json"))
+                | ~J.is_object(f["data_v"]))
+    bad_inner = F.col("_event").isNull() | (missing & ~J.is_object(F.col("_event")))
+    error = (F.when(bad_inner, F.lit("bad_inner_json"))
               .when(missing, F.lit("missing_member"))
               .when(bad_type, F.lit("bad_type")))
     out = _unfold(lines, keep, {"error": error, **_decoded_columns(f)})
-    return out.withColumn("event_minute", F.date_trunc("minute", F.col("event_ts")))
+    return _with_payload(out.withColumn("event_minute", F.date_trunc("minute", F.col("event_ts"))))
 
 
 def decode_enveloped(messages: DataFrame, dedup: bool = True) -> DataFrame:
@@ -166,10 +174,10 @@ def decode_slim(messages: DataFrame, members: list[str]) -> DataFrame:
     """
     msgs = spread(topic_messages(messages, ENVELOPE_TOPIC, dedup=False))
     decoded = _decode_envelopes(msgs)
-    obj = F.col("payload_obj")
+    data = F.col("data_v")
     pairs = []
     for m in sorted(set(members)):
-        pairs += [F.lit(m), J.member(obj, m)]
+        pairs += [F.lit(m), J.get(data, m)]
     pruned = (F.create_map(*pairs) if pairs
               else F.create_map().cast("map<string,variant>"))
     slim = decoded.select("topic", *POSITION, "arrival_time", "line_no", "error", "event_ts",
