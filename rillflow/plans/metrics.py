@@ -8,6 +8,8 @@ Parquet, and returns a DataFrame.  Columns that only serve later steps
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from rillflow.operators import metrics as M
 from rillflow.operators import rules as R
 from rillflow.tables import read_table
 
+LOG = logging.getLogger(__name__)
+
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "event_messages")
@@ -226,8 +230,11 @@ def run_metrics_batch(spark: SparkSession, batch: DataFrame, rules: DataFrame, s
                        lambda old, new: new if old is None else old.unionByName(new))
         counts = decoded.agg(F.count(F.lit(1)).alias("messages"),
                              F.count_if(F.col("error").isNull()).alias("decoded")).first()
-        return {"batch_id": batch_id, "messages": counts["messages"], "decoded": counts["decoded"],
-                "rejected": counts["messages"] - counts["decoded"]}
+        report = {"batch_id": batch_id, "messages": counts["messages"],
+                  "decoded": counts["decoded"], "rejected": counts["messages"] - counts["decoded"]}
+        LOG.info("metrics batch %(batch_id)s: %(messages)s messages, %(decoded)s decoded, "
+                 "%(rejected)s rejected", report)
+        return report
     finally:
         decoded.unpersist()
 
