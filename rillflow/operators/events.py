@@ -24,21 +24,19 @@ ENVELOPE_TOPIC = "app.events"
 LINES_TOPIC = "app.events.lines"
 
 POSITION = ["msg_partition", "msg_offset"]
+MESSAGE_COLUMNS = ["topic", *POSITION, "arrival_time", "value"]
 
 # Largest epoch-millisecond value turned into a timestamp (about year 33658).
 _MAX_EPOCH_MS = 10 ** 15
 
 
-MESSAGE_COLUMNS = ["topic", *POSITION, "arrival_time", "value"]
-
-
 def topic_messages(messages: DataFrame, topic: str, dedup: bool = True) -> DataFrame:
     """Messages of one topic, one row per (partition, offset).
 
     Rows sharing a position are whole copies, so a distinct over the message
     columns keeps one of each; it runs as a hash aggregate with map-side
-    combining.  With ``dedup=False`` the caller removes copies itself (a
-    stream bounded by a watermark does).
+    combining.  With ``dedup=False`` the caller removes copies itself, after
+    decoding (:func:`decode_slim`) or under a watermark (a stream).
     """
     msgs = messages.where(F.col("topic") == topic).select(*MESSAGE_COLUMNS)
     return msgs.distinct() if dedup else msgs
