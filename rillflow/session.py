@@ -7,8 +7,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC times, adaptive execution with skew
-# splitting, and no web UI.
+# splitting, state of streams in RocksDB (off-heap, so large dedup and window
+# state does not pressure executor heaps), and no web UI.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
