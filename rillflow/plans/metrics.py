@@ -206,15 +206,23 @@ def rule_window_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_metrics_batch(spark: SparkSession, batch: DataFrame, rules: DataFrame, store_root: str,
                       batch_id: int) -> dict[str, int]:
-    """Process one batch of messages into the metric and histogram stores.
+    """Process one batch of raw messages into the metric and histogram stores."""
+    decoded = E.decode_slim(batch, R.referenced_members(rules))
+    return run_decoded_batch(spark, decoded, rules, store_root, batch_id)
 
-    Decoded events are persisted for the batch because they feed the metric
-    store, the histogram store, the rejects and the row counts.  Each store
-    commits the batch id with its data (see :mod:`rillflow.sinks.store`).
+
+def run_decoded_batch(spark: SparkSession, decoded: DataFrame, rules: DataFrame,
+                      store_root: str, batch_id: int) -> dict[str, int]:
+    """Process one batch of decoded messages (:func:`events.decode_slim` rows).
+
+    The batch is persisted because it feeds the metric store, the histogram
+    store, the rejects and the row counts.  Each store commits the batch id
+    with its data (see :mod:`rillflow.sinks.store`); rejects keep one folder
+    per batch.
     """
     from rillflow.sinks import store as ST
 
-    decoded = E.decode_slim(batch, R.referenced_members(rules)).persist()
+    decoded = decoded.persist()
     try:
         events = decoded.where(F.col("error").isNull()).drop("error", "line_no")
         pairs = M.measured_pairs(events, rules)
@@ -226,8 +234,7 @@ def run_metrics_batch(spark: SparkSession, batch: DataFrame, rules: DataFrame, s
                               M.histogram_value_counts(pairs), M.merge_value_counts, "event_time")
         rejects = decoded.where(F.col("error").isNotNull()).select(
             "topic", "msg_partition", "msg_offset", "line_no", "error")
-        ST.merge_batch(spark, f"{store_root}/rejects", batch_id, rejects,
-                       lambda old, new: new if old is None else old.unionByName(new))
+        ST.merge_batch(spark, f"{store_root}/rejects", batch_id, rejects, ST.own_rows)
         counts = decoded.agg(F.count(F.lit(1)).alias("messages"),
                              F.count_if(F.col("error").isNull()).alias("decoded")).first()
         report = {"batch_id": batch_id, "messages": counts["messages"],
@@ -239,6 +246,11 @@ def run_metrics_batch(spark: SparkSession, batch: DataFrame, rules: DataFrame, s
         decoded.unpersist()
 
 
+def read_rejects(spark: SparkSession, store_root: str) -> DataFrame:
+    """Rejected messages of every batch merged into a store."""
+    return spark.read.parquet(f"{store_root}/rejects/batch=*").drop("batch")
+
+
 STORE_COLUMNS = [*M.METRIC_KEY, "value", "vcount", "create_time", "update_time"]
 
 
