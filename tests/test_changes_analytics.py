@@ -6,6 +6,7 @@ All log entries and member rows below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -180,3 +181,27 @@ def test_snapshot_chain_and_counts(spark):
               for r in W.row_counts(landing, empty_snap).collect()}
     assert counts == {"202401010000": (2, 2, 2), "202401020000": (2, 2, 3)}
     assert W.landing_after(landing, "202401010000").count() == 2
+
+
+def test_fail_mode_stops_at_a_keyless_row(spark):
+    import pytest
+
+    _, quarantine = C.change_records(frame(spark, [entry(1, "INSERT", [(None, BEFORE)]),
+                                                   entry(8, "INSERT", [(None, [col(1, "a", "x")])])]))
+    with pytest.raises(ValueError, match="without primary key at binlog.000001:8"):
+        C.fail_on_keyless(quarantine)
+    _, clean = C.change_records(frame(spark, [entry(1, "INSERT", [(None, BEFORE)])]))
+    C.fail_on_keyless(clean)
+
+
+def test_precheck_counts_every_check_of_every_run(spark):
+    d1, d2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    rows = [("r1", d1, 1, Decimal("5")), ("r1", d1, 1, Decimal("-1")),
+            ("r1", d1, None, Decimal("0")), ("r2", d2, 2, Decimal("1"))]
+    df = spark.createDataFrame(
+        [(d, t, k, None, None, None, p, None, None, t, None) for d, t, k, p in rows], MEMBER_SCHEMA)
+    got = {(r.data_date, r.check): (r.violations, r.passed) for r in W.precheck(df).collect()}
+    assert got == {("r1", "null_key"): (1, False), ("r1", "duplicate_key"): (1, False),
+                   ("r1", "null_updated_at"): (0, True), ("r1", "negative_points"): (1, False),
+                   ("r2", "null_key"): (0, True), ("r2", "duplicate_key"): (0, True),
+                   ("r2", "null_updated_at"): (0, True), ("r2", "negative_points"): (0, True)}
