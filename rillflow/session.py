@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC times, adaptive execution with skew
 # splitting, state of streams in RocksDB (off-heap, so large dedup and window
-# state does not pressure executor heaps), and no web UI.
+# state does not pressure executor heaps), removal of checkpoint files once
+# their data is no longer referenced, and no web UI.
 DEFAULT_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -17,6 +18,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
