@@ -121,14 +121,14 @@ def _decode_envelopes(msgs: DataFrame) -> DataFrame:
     return out.withColumn("event_minute", F.date_trunc("minute", F.col("event_ts")))
 
 
-def split_lines(messages: DataFrame) -> DataFrame:
+def split_lines(messages: DataFrame, dedup: bool = True) -> DataFrame:
     """Lines of lines-topic messages: ``msg_partition, msg_offset, line_no, line``.
 
     The value splits on ``\\n`` only; empty lines at the end of a message are
     dropped, empty lines between others are kept, and a NULL value gives no
     line.  Line text is not trimmed.
     """
-    msgs = topic_messages(messages, LINES_TOPIC).where(F.col("value").isNotNull())
+    msgs = topic_messages(messages, LINES_TOPIC, dedup).where(F.col("value").isNotNull())
     body = F.regexp_replace(F.col("value"), r"\n+\z", "")
     return (msgs
             .select("topic", *POSITION, "arrival_time", body.alias("_body"))
@@ -137,10 +137,10 @@ def split_lines(messages: DataFrame) -> DataFrame:
                     F.posexplode(F.split(F.col("_body"), "\n", -1)).alias("line_no", "line")))
 
 
-def lines_decode(messages: DataFrame) -> DataFrame:
+def lines_decode(messages: DataFrame, dedup: bool = True) -> DataFrame:
     """Lines-topic lines with decoded event columns and an ``error``."""
     keep = ["topic", *POSITION, "arrival_time", "line_no"]
-    lines = split_lines(messages).select(
+    lines = split_lines(messages, dedup).select(
         "topic", *POSITION, "arrival_time", F.col("line_no").cast("int").alias("line_no"),
         J.parse(F.col("line")).alias("_event"))
     f = _event_fields(F.col("_event"))
@@ -194,9 +194,25 @@ def decode_bare(messages: DataFrame) -> DataFrame:
     return lines_decode(messages).where(F.col("error").isNull()).drop("error")
 
 
+def envelope_errors(messages: DataFrame) -> DataFrame:
+    """``topic, position, arrival_time, line_no, error`` of every envelope message.
+
+    Messages are decoded where they are read and only these few columns are
+    shuffled to remove repeated deliveries.
+    """
+    msgs = spread(topic_messages(messages, ENVELOPE_TOPIC, dedup=False))
+    cols = ["topic", *POSITION, "arrival_time", "line_no", "error"]
+    return _decode_envelopes(msgs).select(*cols).dropDuplicates(["topic", *POSITION])
+
+
 def event_rejects(messages: DataFrame) -> DataFrame:
-    """Every message or line that fails to decode, with its reason."""
+    """Every message or line that fails to decode, with its reason.
+
+    Copies of a message decode alike, so rejects are found where messages
+    are read and only the rejected rows are shuffled to remove copies.
+    """
     cols = ["topic", *POSITION, "line_no", "error"]
-    env = envelope_decode(messages).where(F.col("error").isNotNull()).select(*cols)
-    lines = lines_decode(messages).where(F.col("error").isNotNull()).select(*cols)
-    return env.unionByName(lines)
+    env = (_decode_envelopes(spread(topic_messages(messages, ENVELOPE_TOPIC, dedup=False)))
+           .where(F.col("error").isNotNull()).select(*cols))
+    lines = lines_decode(messages, dedup=False).where(F.col("error").isNotNull()).select(*cols)
+    return env.unionByName(lines).dropDuplicates(["topic", *POSITION, "line_no"])

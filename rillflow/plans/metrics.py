@@ -162,7 +162,7 @@ def daily_sender_histograms(spark: SparkSession, folder: str) -> DataFrame:
 
 def batch_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per arrival minute of the envelope topic: messages, decoded and rejected."""
-    env = E.envelope_decode(messages(spark, folder))
+    env = E.envelope_errors(messages(spark, folder))
     minute = F.date_trunc("minute", F.col("arrival_time")).alias("batch_start")
     return env.groupBy(minute).agg(
         F.count(F.lit(1)).alias("messages"),

@@ -94,6 +94,10 @@ def test_lines_and_bare_events(spark, folder, model):
     dec = {(r.msg_partition, r.msg_offset, r.line_no): (r.sender, r.name)
            for r in PM.decode_bare_events(spark, folder).collect()}
     assert dec == {k: (e["sender"], e["name"]) for k, (_, _, e) in model["events"].items()}
+    rejects = [(r.msg_partition, r.msg_offset, r.line_no) for r in PM.event_rejects(spark, folder)
+               .where("topic = 'app.events.lines'").collect()]
+    assert len(rejects) == len(set(rejects))
+    assert set(rejects) == set(model["lines"]) - set(model["events"])
 
 
 def test_coerced_measures(spark, folder, model):
