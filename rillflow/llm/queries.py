@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.llm import bpe
+from rillflow.llm import bpe, secret_scan
 from rillflow.tables import read_table
 
 
@@ -24,3 +24,20 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
         F.expr("octet_length(token_ids) div 4").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(bpe.decoded("token_ids", tokenizer_file()), 256).alias("decoded_sha256"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts and a digest of the base rules' spans, and all spans."""
+    base = [r.kind for r in secret_scan.BASE_RULES]
+
+    def joined(spans):
+        return F.array_join(F.transform(
+            spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    found = secret_scan.find_secrets(read_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id",
+        *(F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}")
+          for k in base),
+        F.sha2(joined(F.filter("spans", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"))
