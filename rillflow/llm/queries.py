@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.llm import bpe, secret_scan
+from rillflow.llm import bpe, secret_scan, vector_search
 from rillflow.tables import read_table
 
 
@@ -41,3 +41,9 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
           for k in base),
         F.sha2(joined(F.filter("spans", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
         joined(F.col("spans")).alias("spans"))
+
+
+def largest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five largest inner products of every fiftieth embedding with all others."""
+    return vector_search.top_products(read_table(spark, folder, "embeddings"),
+                                      is_query=F.col("vec_id") % 50 == 0)
