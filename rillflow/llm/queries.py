@@ -34,11 +34,13 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(F.transform(
             spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def count(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
     found = secret_scan.find_secrets(read_table(spark, folder, "documents"))
     return found.select(
         "doc_id",
-        *(F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}")
-          for k in base),
+        *(count(kind).alias(f"n_{kind}") for kind in base),
         F.sha2(joined(F.filter("spans", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
         joined(F.col("spans")).alias("spans"))
 
