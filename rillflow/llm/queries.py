@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.llm import bpe, secret_scan, vector_search
+from rillflow.llm import bpe, secret_scan, toxicity, vector_search
 from rillflow.tables import read_table
 
 
@@ -49,3 +49,17 @@ def largest_products(spark: SparkSession, folder: str) -> DataFrame:
     """The five largest inner products of every fiftieth embedding with all others."""
     return vector_search.top_products(read_table(spark, folder, "embeddings"),
                                       is_query=F.col("vec_id") % 50 == 0)
+
+
+def is_held_out() -> Column:
+    """One document in five is kept from learning, to test what was learned."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a lexicon learned from the labels that are not held out."""
+    docs = read_table(spark, folder, "documents")
+    lexicon = toxicity.fit_lexicon(docs, read_table(spark, folder, "labels").where(~is_held_out()))
+    return (docs.select("doc_id", is_held_out().alias("held_out"), toxicity.assessed("text", lexicon).alias("found"))
+            .select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"),
+                    "found.hits"))
