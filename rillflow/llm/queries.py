@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.llm import bpe, secret_scan, toxicity, vector_search
+from rillflow.llm.near_duplicates import near_duplicate_classes
 from rillflow.tables import read_table
 
 
@@ -63,3 +64,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return (docs.select("doc_id", is_held_out().alias("held_out"), toxicity.assessed("text", lexicon).alias("found"))
             .select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"),
                     "found.hits"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the class of its exact and near copies."""
+    return near_duplicate_classes(read_table(spark, folder, "documents"))

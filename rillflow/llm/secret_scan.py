@@ -17,7 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise, product
+from itertools import product
 from re import _constants as op
 from re import _parser
 
@@ -26,6 +26,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillflow.llm.text import blocks
+
 SPAN_TYPE = "array<struct<kind: string, start: int, end: int>>"
 
 
@@ -55,7 +57,6 @@ ISSUER_RULES = (
 RULES = BASE_RULES + ISSUER_RULES
 
 MOST_STRINGS = 64
-INDEX_BYTES = 4_000_000
 
 
 def required_strings(pattern: str) -> list[set[str]]:
@@ -134,16 +135,6 @@ class TrigramIndex:
             if q else None for q in self.queries]
 
 
-def blocks(texts: pa.Array, most: int = INDEX_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
-    """UTF-8 bytes, end offsets and texts of runs of rows of about ``most`` bytes."""
-    texts = texts.cast(pa.large_string()).fill_null("")
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
-    cuts = np.unique(np.r_[0, np.flatnonzero(np.diff(offsets // most)) + 1, len(texts)])
-    for a, b in pairwise(cuts):
-        yield data[offsets[a]:offsets[b]], offsets[a + 1:b + 1] - offsets[a], texts[a:b]
-
-
 def _scanner(rules: tuple[Rule, ...], redact: bool):
     @F.arrow_udf("string" if redact else SPAN_TYPE)
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
