@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.llm import bpe, secret_scan, toxicity, vector_search
+from rillflow.llm.contamination import leaked_passages
 from rillflow.llm.near_duplicates import near_duplicate_classes
 from rillflow.tables import read_table
 
@@ -69,3 +70,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the class of its exact and near copies."""
     return near_duplicate_classes(read_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark passage, with the closest occurrence of each."""
+    return leaked_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
