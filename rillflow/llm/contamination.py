@@ -58,11 +58,15 @@ def slots(codes: np.ndarray) -> np.ndarray:
     return (codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - TABLE_BITS)
 
 
-def aligned(passage: np.ndarray, text: np.ndarray, low: int, high: int) -> tuple[int, int]:
+def aligned(passage: np.ndarray, text: np.ndarray, low: int, high: int, most: int) -> tuple[int, int]:
     """Fewest edits that turn ``passage`` into a part of ``text``, and where that part ends.
 
-    Position i of the passage only meets positions i + low to i + high of the text.
+    Position i of the passage only meets positions i + low to i + high of the
+    text.  Beyond ``most`` edits the result is only some greater number.
     """
+    exact = text[max(low, 0):high + len(passage)].tobytes().find(passage.tobytes())
+    if exact >= 0:
+        return 0, max(low, 0) + exact + len(passage)
     shift = np.arange(high - low + 1)
     padded = np.full(len(passage) + high - low + 1, 255, np.uint8)
     begin, end = max(low, 0), min(len(text), low + len(padded))
@@ -72,6 +76,8 @@ def aligned(passage: np.ndarray, text: np.ndarray, low: int, high: int) -> tuple
         step = cost + (padded[i:i + len(shift)] != c)
         step[:-1] = np.minimum(step[:-1], cost[1:] + 1)
         cost = np.minimum.accumulate(step - shift) + shift
+        if i % 8 == 7 and cost.min() > most:
+            break
     best = int(cost.argmin())
     return int(cost[best]), len(passage) + low + best
 
@@ -103,13 +109,16 @@ class PassageIndex:
         codes = grams(data)
         hit = self.known[slots(codes)]
         total = np.r_[0, np.cumsum(hit, dtype=np.int32)]
-        cover = np.zeros(len(codes) + 1, np.int32)
+        cover = np.zeros(len(codes), bool)
         for width, least in self.windows:
-            width = min(width, len(codes))
-            start = np.flatnonzero(total[width:] - total[:-width or None] >= least) if width else []
-            np.add.at(cover, start, 1)
-            np.subtract.at(cover, np.asarray(start, int) + width, 1)
-        at = np.flatnonzero(hit & (np.cumsum(cover[:-1]) > 0))
+            if width >= len(codes):
+                cover |= total[-1] >= least
+                continue
+            full = np.zeros(len(codes) + width, np.int32)  # windows with enough hits, by their last place
+            full[width - 1:len(codes)] = total[width:] - total[:-width] >= least
+            full = np.cumsum(full, dtype=np.int32)
+            cover |= full[width - 1:-1] > np.r_[0, full[:len(codes) - 1]]
+        at = np.flatnonzero(hit & cover)
         known = np.minimum(np.searchsorted(self.codes, codes[at]), len(self.codes) - 1)
         exact = self.codes[known] == codes[at]
         at, known = at[exact], known[exact]
@@ -121,13 +130,18 @@ class PassageIndex:
         # Bands overlap by half, so that one holds all diagonals of a match.
         half = self.edits[owner] + 1
         band = (at - begins[text] - self.place[posting] + len(data)) // half
-        both = np.stack([np.r_[text, text], np.r_[owner, owner], np.r_[band, band - 1]])
-        keys, counts = np.unique(both, axis=1, return_counts=True)
+        n_bands = int(band.max(initial=0)) + 1
+        key = (text * len(self.passages) + owner) * n_bands + band
+        keys, counts = np.unique(np.r_[key, key[band > 0] - 1], return_counts=True)
+        pair, band = np.divmod(keys, n_bands)
+        text, owner = np.divmod(pair, len(self.passages))
+        enough = counts >= self.least[owner]
         out = []
-        for t, p, b in keys[:, counts >= self.least[keys[1]]].T.tolist():
+        for t, p, b in zip(text[enough].tolist(), owner[enough].tolist(), band[enough].tolist()):
             edits = int(self.edits[p])
             low = b * (edits + 1) - len(data)
-            cost, end = aligned(self.passages[p], data[begins[t]:ends[t]], low - edits, low + 3 * edits + 2)
+            cost, end = aligned(self.passages[p], data[begins[t]:ends[t]], low - edits, low + 3 * edits + 2,
+                                edits)
             if cost <= edits:
                 out.append((t, p, end, cost))
         return out
