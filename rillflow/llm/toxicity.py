@@ -265,9 +265,10 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
     names = [r.word for r in strong.collect()]
     if not names:
         return []
-    found = F.array_intersect(F.array_union(F.array(F.concat("word", F.lit("$"))), F.array(
-        *(F.substring("word", 1, n) for n in STEM_LENGTHS))), F.lit(names))
-    rows = words.select("key", "toxic", F.explode(found).alias("term")).distinct().toPandas()
+    forms = F.explode(F.array(F.concat("word", F.lit("$")), *(
+        F.when(F.length("word") >= n, F.substring("word", 1, n)) for n in STEM_LENGTHS))).alias("term")
+    chosen = docs.sparkSession.createDataFrame([(n,) for n in names], "term string")
+    rows = words.select("key", "toxic", forms).join(F.broadcast(chosen), "term").distinct().toPandas()
     number = {k: i for i, k in enumerate(rows.key[rows.toxic == 1].unique())}
     candidates = {t: (g.key[g.toxic == 1].map(number).to_numpy(int), int((g.toxic == 0).sum()))
                   for t, g in rows.groupby("term")}
