@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rillflow.llm import bpe, secret_scan, toxicity, vector_search
 from rillflow.llm.contamination import leaked_passages
 from rillflow.llm.near_duplicates import near_duplicate_classes
+from rillflow.llm.pseudonyms import with_pseudonyms
 from rillflow.tables import read_table
 
 
@@ -75,3 +76,13 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark passage, with the closest occurrence of each."""
     return leaked_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with personal data replaced by pseudonyms.
+
+    The session names the key in ``spark.rillflow.pseudonym.key``; without one
+    the pseudonyms still link equal values but anyone can turn them back.
+    """
+    return with_pseudonyms(read_table(spark, folder, "documents"),
+                           spark.conf.get("spark.rillflow.pseudonym.key", "no key"))
