@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rillflow.llm import bpe, secret_scan, toxicity, vector_search
 from rillflow.llm.contamination import leaked_passages
 from rillflow.llm.near_duplicates import near_duplicate_classes
+from rillflow.llm.page_language import page_languages
 from rillflow.llm.perplexity import judged
 from rillflow.llm.pseudonyms import with_pseudonyms
 from rillflow.tables import read_table
@@ -93,3 +94,8 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of every document under a model of those labelled as good, and whether to keep it."""
     trusted = read_table(spark, folder, "labels").where((F.col("quality") == 1) & ~is_held_out())
     return judged(read_table(spark, folder, "documents"), trusted)
+
+
+def languages_of_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every web page, from a text model learned from the documents' languages."""
+    return page_languages(read_table(spark, folder, "pages"), read_table(spark, folder, "documents"))
