@@ -21,7 +21,6 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -97,20 +96,25 @@ def fit_model(trusted: DataFrame) -> DataFrame:
 
 
 class Shard:
-    """Part of a model as sorted arrays, with a table of slots for the longest n-grams."""
+    """Part of a model as sorted arrays; tasks add a table of slots for the longest n-grams."""
 
-    def __init__(self, entries: pd.DataFrame, number: int, n_shards: int):
+    def __init__(self, entries: pa.Table, number: int, n_shards: int):
         self.number, self.n_shards = number, n_shards
+        kind, gram, value = (entries[c].to_numpy() for c in ("kind", "gram", "value"))
         self.tables = {}
-        for kind, rows in entries.groupby("kind"):
-            rows = rows.sort_values("gram")
-            self.tables[kind] = rows.gram.to_numpy(), rows.value.to_numpy(np.float32)
+        for k in np.unique(kind).tolist():
+            at = np.flatnonzero(kind == k)
+            at = at[np.argsort(gram[at])]
+            self.tables[k] = gram[at], value[at].astype(np.float32)
+
+    def with_slots(self) -> Shard:
         grams, value = self.tables.get(ORDER, (np.zeros(0, np.int64), np.zeros(0, np.float32)))
         rare_first = np.argsort(value)
         self.slot_gram = np.full(1 << SLOT_BITS, -1)
         self.slot_value = np.zeros(1 << SLOT_BITS, np.float32)
         slot = self.slots(grams[rare_first])
         self.slot_gram[slot], self.slot_value[slot] = grams[rare_first], value[rare_first]
+        return self
 
     @staticmethod
     def slots(grams: np.ndarray) -> np.ndarray:
@@ -149,12 +153,12 @@ def log_likelihoods(docs: DataFrame, model: DataFrame) -> DataFrame:
     everywhere = F.col("kind").isin(1, 2, 8, 9)
 
     def scored(number: int) -> DataFrame:
-        part = model.where(everywhere | (context % n_shards == number)).toPandas()
+        part = model.where(everywhere | (context % n_shards == number)).toArrow()
         sent = docs.sparkSession.sparkContext.broadcast(Shard(part, number, n_shards))
 
         @F.arrow_udf("struct<log: double, n: long>")
         def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            shard = sent.value
+            shard = sent.value.with_slots()
             for batch in batches:
                 log, n = [], []
                 for data, ends, _ in blocks(batch):

@@ -15,7 +15,7 @@ def texts(n, letters, seed):
 
 def test_probabilities_sum_to_one(spark):
     trusted = spark.createDataFrame([(t,) for t in texts(20, "abc", 1)] + [(None,), ("",), ("abc",)], "text string")
-    shard = p.Shard(p.fit_model(trusted).toPandas(), 0, 1)
+    shard = p.Shard(p.fit_model(trusted).toArrow(), 0, 1).with_slots()
     for context in (b"abca", b"zzzz", b"b ab", b"zzza"):
         grams = np.array([int.from_bytes(context + bytes([c]), "big") for c in range(256)])
         assert abs(np.exp(shard.score(grams)).sum() - 1) < 1e-4
