@@ -118,7 +118,7 @@ def strict_measure(v: Column) -> Column:
 
 
 # A whole string spelling a decimal number: sign, digits, fraction, exponent.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def coerced_measure(v: Column) -> Column:
@@ -134,10 +134,13 @@ def typed(v: Column) -> Column:
              .when(is_number(v) | is_boolean(v), F.lit("n"))
              .when(is_string(v), F.lit("s"))
              .otherwise(F.lit("o")))
+    # Doubles can't tell large whole numbers apart, so these also compare by their digits.
+    large = (kind == "n") & (F.abs(as_double(v)) >= 2.0 ** 53)
+    digits = F.try_variant_get(v, "$", "decimal(38,0)").cast("string")
     return F.struct(
         kind.alias("k"),
         F.when(kind == "n", as_double(v)).alias("num"),
-        F.when(kind == "s", as_string(v)).when(kind == "o", json_text(v)).alias("txt"),
+        F.when(kind == "s", as_string(v)).when(kind == "o", json_text(v)).when(large, digits).alias("txt"),
     )
 
 

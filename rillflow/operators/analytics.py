@@ -29,11 +29,21 @@ def mean_by_key(df: DataFrame, key: str, col: str) -> DataFrame:
             .agg(F.avg(col).cast("double").alias("mean"), F.count(F.lit(1)).alias("n")))
 
 
+EXPAND_CHUNK = 100_000
+
+
 def expand_range(df: DataFrame, col: str, out: str = "k") -> DataFrame:
-    """Rows ``1 .. x`` for each row's ``x``; none when ``x < 1``."""
+    """Rows ``1 .. x`` for each row's ``x``; none when ``x < 1``.
+
+    Chunks of ``EXPAND_CHUNK`` numbers come first and are dealt over all tasks,
+    so no array is longer than that and a large ``x`` doesn't hold up one task.
+    """
     x = F.col(col).cast("bigint")
-    seq = F.when(x >= 1, F.sequence(F.lit(1).cast("bigint"), x))
-    return df.withColumn(out, F.explode(seq))
+    chunk = F.lit(EXPAND_CHUNK).cast("bigint")
+    starts = F.when(x >= 1, F.sequence(F.lit(0).cast("bigint"), F.floor((x - 1) / chunk)))
+    chunks = df.withColumn(out, F.explode(starts)).hint("rebalance")
+    first = F.col(out) * chunk
+    return chunks.withColumn(out, F.explode(F.sequence(first + 1, F.least(first + chunk, x))))
 
 
 def _slices(df: DataFrame, by: list[str], order: list[Column]) -> DataFrame:

@@ -3,35 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rillflow.session import work_root
 
-# Largest side, in rows, that may be broadcast to every executor.  Catalog
-# rows (rules with their compiled filters, jobs, rule sets, run labels) are
-# well under 1 KiB, so the broadcast stays below about 50 MiB; above the
-# limit the join falls back to a shuffle join, where adaptive execution
-# splits skewed partitions.
-BROADCAST_ROW_LIMIT = 50_000
 
+def held(df: DataFrame) -> DataFrame:
+    """A catalog table computed once and kept for all later plans of a job.
 
-def broadcast_if_small(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``small`` for broadcast only after counting it under ``limit``."""
-    n = small.count()
-    return F.broadcast(small) if n <= limit else small
-
-
-def as_local(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """A small catalog table computed once and held as a local relation.
-
-    Rules and job definitions are read once at the start of a job; holding
-    them as a local relation keeps every later plan from re-reading and
-    re-validating them.  A table over ``limit`` rows stays distributed.
+    Its size is then known, so Spark broadcasts it in joins if its bytes are
+    under the session's limit and shuffles it otherwise.
     """
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        return df
-    return df.sparkSession.createDataFrame(rows, df.schema)
+    df = df.persist()
+    df.count()
+    return df
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -46,16 +30,10 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy per-row work at least one task per core.
+def spread(df: DataFrame, splits: int = 0) -> DataFrame:
+    """Deal rows round-robin into ``splits`` partitions before CPU-heavy work.
 
-    Large inputs already arrive in many splits and are left as they are, so
-    no shuffle is added at scale; an input read in fewer splits than the
-    cluster has cores (a small table in one file) is spread round-robin.
+    This is a full shuffle, for callers who know that a small table lies in
+    fewer files than there are cores; 0 leaves the rows where they are read.
     """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(splits) if splits and not df.isStreaming else df

@@ -26,8 +26,8 @@ LINES_TOPIC = "app.events.lines"
 POSITION = ["msg_partition", "msg_offset"]
 MESSAGE_COLUMNS = ["topic", *POSITION, "arrival_time", "value"]
 
-# Largest epoch-millisecond value turned into a timestamp (about year 33658).
-_MAX_EPOCH_MS = 10 ** 15
+# Timestamps count microseconds in 64 bits, which bounds the milliseconds they hold.
+_MAX_EPOCH_MS = (2 ** 63 - 1) // 1000
 
 
 def topic_messages(messages: DataFrame, topic: str, dedup: bool = True) -> DataFrame:
@@ -54,7 +54,7 @@ def _unfold(df: DataFrame, keep: list[str], fields: dict[str, Column]) -> DataFr
 
 def _event_time(ts_v: Column) -> Column:
     ms = J.integral_value(ts_v)
-    in_range = F.abs(ms) < F.lit(_MAX_EPOCH_MS)
+    in_range = ms.between(-_MAX_EPOCH_MS, _MAX_EPOCH_MS)
     return F.when(in_range, F.timestamp_millis(F.when(in_range, ms)))
 
 
@@ -161,7 +161,7 @@ def decode_enveloped(messages: DataFrame, dedup: bool = True) -> DataFrame:
     return envelope_decode(messages, dedup).where(F.col("error").isNull()).drop("error", "line_no")
 
 
-def decode_slim(messages: DataFrame, members: list[str]) -> DataFrame:
+def decode_slim(messages: DataFrame, members: list[str], splits: int = 0) -> DataFrame:
     """Envelope messages decoded with an ``error``, keeping only the payload
     members rules read, one row per position.
 
@@ -169,8 +169,9 @@ def decode_slim(messages: DataFrame, members: list[str]) -> DataFrame:
     deliveries; the shuffle that removes them then moves a few small columns
     per message instead of the whole message text.  ``payload_obj`` holds
     just ``members`` (an absent member maps to NULL, which reads as absent).
+    ``splits``: see :func:`rillflow.operators.common.spread`.
     """
-    msgs = spread(topic_messages(messages, ENVELOPE_TOPIC, dedup=False))
+    msgs = spread(topic_messages(messages, ENVELOPE_TOPIC, dedup=False), splits)
     decoded = _decode_envelopes(msgs)
     data = F.col("data_v")
     pairs = []
@@ -184,9 +185,9 @@ def decode_slim(messages: DataFrame, members: list[str]) -> DataFrame:
     return slim.dropDuplicates(["topic", *POSITION])
 
 
-def decode_for_metrics(messages: DataFrame, members: list[str]) -> DataFrame:
+def decode_for_metrics(messages: DataFrame, members: list[str], splits: int = 0) -> DataFrame:
     """Decoded events of :func:`decode_slim` (rejects left out)."""
-    return decode_slim(messages, members).where(F.col("error").isNull()).drop("error", "line_no")
+    return decode_slim(messages, members, splits).where(F.col("error").isNull()).drop("error", "line_no")
 
 
 def decode_bare(messages: DataFrame) -> DataFrame:
@@ -200,7 +201,7 @@ def envelope_errors(messages: DataFrame) -> DataFrame:
     Messages are decoded where they are read and only these few columns are
     shuffled to remove repeated deliveries.
     """
-    msgs = spread(topic_messages(messages, ENVELOPE_TOPIC, dedup=False))
+    msgs = topic_messages(messages, ENVELOPE_TOPIC, dedup=False)
     cols = ["topic", *POSITION, "arrival_time", "line_no", "error"]
     return _decode_envelopes(msgs).select(*cols).dropDuplicates(["topic", *POSITION])
 
@@ -212,7 +213,7 @@ def event_rejects(messages: DataFrame) -> DataFrame:
     are read and only the rejected rows are shuffled to remove copies.
     """
     cols = ["topic", *POSITION, "line_no", "error"]
-    env = (_decode_envelopes(spread(topic_messages(messages, ENVELOPE_TOPIC, dedup=False)))
+    env = (_decode_envelopes(topic_messages(messages, ENVELOPE_TOPIC, dedup=False))
            .where(F.col("error").isNotNull()).select(*cols))
     lines = lines_decode(messages, dedup=False).where(F.col("error").isNotNull()).select(*cols)
     return env.unionByName(lines).dropDuplicates(["topic", *POSITION, "line_no"])

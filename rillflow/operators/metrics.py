@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillflow.functions import json as J
-from rillflow.operators.common import broadcast_if_small, materialize
+from rillflow.operators.common import materialize
 from rillflow.operators.rules import passes_filters
 
 METRIC_KEY = ["event_time", "sender", "metrics_name", "dimension"]
@@ -33,12 +33,11 @@ _RULE_COLUMNS = ["rule_id", "metrics_name", "metrics_type", "dimension_field",
 def route(events: DataFrame, rules: DataFrame) -> DataFrame:
     """Pair each event with every rule for its exact sender and event name.
 
-    The rule side is broadcast once its size is checked, so a hot sender or
-    event name never concentrates in one shuffle partition.
+    The rules are held (:func:`rillflow.operators.common.held`), so Spark knows
+    their size: it broadcasts a small side and splits skewed partitions otherwise.
     """
     r = rules.select(*_RULE_COLUMNS, F.col("sender").alias("_rule_sender"),
                      F.col("event_name").alias("_rule_event"))
-    r = broadcast_if_small(r)
     cond = (F.col("sender") == F.col("_rule_sender")) & (F.col("name") == F.col("_rule_event"))
     return events.join(r, cond, "inner").drop("_rule_sender", "_rule_event")
 
@@ -276,7 +275,7 @@ def merge_value_counts(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 def route_by_name(events: DataFrame, file_rules: DataFrame) -> DataFrame:
     """Pair each event with every metric of the rule set named like the event."""
-    r = broadcast_if_small(file_rules.withColumnRenamed("sender", "_set_sender"))
+    r = file_rules.withColumnRenamed("sender", "_set_sender")
     return events.join(r, events["name"] == r["rule_set"], "inner").drop("_set_sender")
 
 

@@ -71,7 +71,7 @@ def load_check(rules: DataFrame) -> DataFrame:
     aggregation_field, aggregation_func`` and the compiled ``filters``.
     """
     raw = F.col("metrics_config")
-    text = F.when(raw.isNull() | (F.trim(raw) == ""), F.lit("{}")).otherwise(raw)
+    text = F.when(raw.isNull() | raw.rlike(r"^\s*\z"), F.lit("{}")).otherwise(raw)
     cfg = J.as_object(J.parse(text))
     filters_v = J.member(cfg, "filters")
     filters_list = J.as_array(filters_v)
@@ -146,16 +146,16 @@ def passes_filters(filters: Column, payload_obj: Column) -> Column:
 def file_rules(rule_sets: DataFrame, validate: bool = True) -> DataFrame:
     """Validated metrics of file-form rule sets, one row per metric.
 
-    A rule set whose ``windowSize`` is not a positive whole number is
-    dropped, as are metrics of unknown type or with a Gauge function other
+    A rule set whose ``windowSize`` is not a whole number is dropped, as are
+    metrics of unknown type or with a Gauge function other
     than count, sum, mean, min or max.  The alternate spellings
     ``aggregationFuncs`` and ``dimentionFields`` are read like the others.
     """
     window = F.col("windowSize")
-    whole = F.coalesce(window.rlike(r"^[0-9]{1,18}$"), F.lit(False))
-    sets = rule_sets.withColumn("window_seconds", F.when(whole, window.cast("bigint")))
+    whole = F.coalesce(window.rlike(r"^[0-9]+\z"), F.lit(False))
+    sets = rule_sets.withColumn("window_seconds", F.when(whole, window.try_cast("bigint")))
     if validate:
-        sets = sets.where(F.col("window_seconds") > 0)
+        sets = sets.where(whole)
     metric = F.col("m")
     cfg = metric["config"]
 

@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillflow.operators.common import broadcast_if_small
 
 SOURCE_COLUMNS = ["member_id", "member_name", "email", "tier", "points", "city", "status",
                   "updated_at", "referrer_code"]
@@ -152,9 +151,11 @@ def precheck(extracts: DataFrame, key: str = "member_id") -> DataFrame:
                           (F.col("_c.violations") == 0).alias("passed"))
 
 
-def row_counts(landing: DataFrame, snapshot: DataFrame) -> DataFrame:
+def row_counts(landing: DataFrame, snapshot: DataFrame, runs: DataFrame | None = None) -> DataFrame:
     """Per run: rows landed, distinct keys in the increment, snapshot size after it.
 
+    ``runs`` names all runs in ``data_date``, so that those which landed nothing count too.
+
     A key enters the snapshot at its first run (or is there from the start),
     so the snapshot size after run r is a running count of first appearances
     up to r; no run has to be replayed.  The running count runs over one row
@@ -162,6 +163,9 @@ def row_counts(landing: DataFrame, snapshot: DataFrame) -> DataFrame:
     """
     landed = landing.groupBy("data_date").agg(
         F.count(F.lit(1)).alias("landed"), F.countDistinct("dw_key").alias("increment"))
+    if runs is not None:
+        landed = runs.select("data_date").distinct().join(landed, "data_date", "left").fillna(
+            0, ["landed", "increment"])
     first_seen = (snapshot.select("dw_key", F.lit("").alias("_label"))
                   .unionByName(landing.select("dw_key", F.col("data_date").alias("_label")))
                   .groupBy("dw_key").agg(F.min("_label").alias("_label")))
@@ -184,8 +188,7 @@ def ledger_runs(df: DataFrame, at: str, label: str = "run_label") -> DataFrame:
 def not_yet_loaded(runs: DataFrame, loaded_labels: DataFrame, label: str = "run_label") -> DataFrame:
     """Rows of runs whose label the ledger does not hold yet.
 
-    A run label holds a whole run, so a shuffle join on it would send each run
-    to one task; the distinct labels (one row per run) are broadcast instead.
+    The loaded labels, one row per run, are a small side that Spark broadcasts.
     """
-    labels = broadcast_if_small(loaded_labels.select(label).distinct())
+    labels = loaded_labels.select(label).distinct()
     return runs.join(labels, label, "left_anti")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rillflow.functions import time as TM
 from rillflow.operators import events as E
-from rillflow.operators.common import as_local
+from rillflow.operators.common import held
 from rillflow.operators import metrics as M
 from rillflow.operators import rules as R
 from rillflow.tables import read_table
@@ -29,8 +29,8 @@ def messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def rules_accepted(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted metric rules, read and validated once per job."""
-    return as_local(R.accepted_rules(read_table(spark, folder, "event_jobs"),
-                                     read_table(spark, folder, "job_metrics")))
+    return held(R.accepted_rules(read_table(spark, folder, "event_jobs"),
+                                 read_table(spark, folder, "job_metrics")))
 
 
 def split_event_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,7 +173,7 @@ def batch_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 # File-configured metrics over the lines topic.
 
 def _file_pairs(spark: SparkSession, folder: str, validate: bool = True) -> DataFrame:
-    rules = as_local(R.file_rules(read_table(spark, folder, "rule_sets"), validate))
+    rules = held(R.file_rules(read_table(spark, folder, "rule_sets"), validate))
     return M.route_by_name(E.decode_bare(messages(spark, folder)), rules)
 
 
@@ -193,7 +193,7 @@ def per_batch_file_metrics(spark: SparkSession, folder: str, batch_seconds: int
 
 def rule_window_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Event-time tumbling windows of each rule set's own length in seconds."""
-    pairs = _file_pairs(spark, folder).where(F.col("event_ts").isNotNull())
+    pairs = _file_pairs(spark, folder).where(F.col("event_ts").isNotNull() & (F.col("window_seconds") > 0))
     pairs = pairs.withColumn("window_start",
                              TM.floor_seconds(F.col("event_ts"), F.col("window_seconds")))
     out = M.file_metric_rows(pairs, "window_start", ("window_seconds",))
@@ -248,7 +248,9 @@ def run_decoded_batch(spark: SparkSession, decoded: DataFrame, rules: DataFrame,
 
 def read_rejects(spark: SparkSession, store_root: str) -> DataFrame:
     """Rejected messages of every batch merged into a store."""
-    return spark.read.parquet(f"{store_root}/rejects/batch=*").drop("batch")
+    from rillflow.sinks import store as ST
+
+    return ST.appended(spark, f"{store_root}/rejects")
 
 
 STORE_COLUMNS = [*M.METRIC_KEY, "value", "vcount", "create_time", "update_time"]

@@ -42,6 +42,9 @@ def json_scan(spark: SparkSession, path: str, schema: StructType | None = None)
     return reader.json(path)
 
 
+EMPTY_TEXT = "\u0001empty\u0001"
+
+
 def delimited_scan(spark: SparkSession, paths, schema: StructType, delimiter: str = "|",
                    encoding: str = "UTF-8",
                    timestamp_format: str = "yyyy-MM-dd HH:mm:ss") -> tuple[DataFrame, DataFrame]:
@@ -51,10 +54,13 @@ def delimited_scan(spark: SparkSession, paths, schema: StructType, delimiter: st
     the schema is not returned as a row; it is returned in ``malformed``
     with its text so it can be counted or inspected.
     """
-    opts = delimited_options(delimiter, timestamp_format, encoding)
+    # The reader tells quoted empty text from a missing field only by such a mark.
+    opts = delimited_options(delimiter, timestamp_format, encoding) | {"emptyValue": EMPTY_TEXT}
     full = StructType([*schema.fields]).add(CORRUPT_COLUMN, "string")
     df = (spark.read.options(**opts).option("multiLine", "true").option("mode", "PERMISSIVE")
           .option("columnNameOfCorruptRecord", CORRUPT_COLUMN).schema(full).csv(paths))
+    df = df.withColumns({f.name: F.when(F.col(f.name) == EMPTY_TEXT, "").otherwise(F.col(f.name))
+                         for f in schema if f.dataType.typeName() == "string"})
     # Parse once into the shared checkpoint folder: the rows and the malformed
     # lines are then two filters over the same parsed table.
     work_root(spark)

@@ -109,11 +109,10 @@ def test_merge_intervals_examples(spark):
     glob = spark.createDataFrame([(20, 30), (2, 6), (6, 8), (11, 12), (25, 40)], "s int, e int")
     got = sorted((r.s, r.e) for r in A.merge_intervals(glob, "s", "e").collect())
     assert got == [(2, 8), (11, 12), (20, 40)]
-    demo = [(1, 2), (16, 17), (300, 1100), (8, 9), (3, 4), (5, 7), (2, 10), (13, 19), (12, 14),
-            (2, 4), (6, 8), (18, 200)]
+    nested = [(40, 90), (50, 60), (90, 95), (100, 101), (102, 110), (105, 106)]
     got = sorted((r.s, r.e) for r in A.merge_intervals(
-        spark.createDataFrame(demo, "s int, e int").repartition(5), "s", "e").collect())
-    assert got == [(1, 10), (12, 200), (300, 1100)]
+        spark.createDataFrame(nested, "s int, e int").repartition(5), "s", "e").collect())
+    assert got == [(40, 95), (100, 101), (102, 110)]
 
 
 def test_merge_intervals_matches_brute_force_on_hot_key(spark):
@@ -141,7 +140,7 @@ def test_merge_intervals_matches_brute_force_on_hot_key(spark):
 
 
 def test_global_positions_are_a_total_order(spark):
-    values = [1, 34, 44, 5, 56, 8, 8, 523, 1, 3, 3, 56, 7]
+    values = [i * i % 17 for i in range(30)]
     df = spark.createDataFrame(list(enumerate(values)), "id int, v int").repartition(4)
     out = A.global_positions(df, [F.col("v").asc(), F.col("id").asc()]).orderBy("position")
     assert [r.v for r in out.collect()] == sorted(values)
@@ -151,10 +150,14 @@ def test_global_positions_are_a_total_order(spark):
 def test_expand_range_and_summary(spark):
     df = spark.createDataFrame([(i,) for i in range(1, 11)], "x int")
     assert A.expand_range(df, "x").count() == 55
+    large = spark.createDataFrame([(30_000_000,), (0,), (None,), (2,)], "x long")
+    counts = A.expand_range(large.where("x < 10"), "x").count()
+    assert counts == 2
+    assert A.expand_range(large, "x").where("k > 29999990").count() == 10
     s = A.summary_stats(df, "x").first()
     assert (s.total, s.mean, s.max_value, s.n) == (55, 5.5, 10, 10)
-    pairs = spark.createDataFrame([("a", 1), ("a", 3), ("b", 2), ("b", 8)], "k string, v int")
-    assert {r.k: r.mean for r in A.mean_by_key(pairs, "k", "v").collect()} == {"a": 2.0, "b": 5.0}
+    pairs = spark.createDataFrame([("x", 10), ("x", 20), ("x", 60), ("y", -4)], "k string, v int")
+    assert {r.k: r.mean for r in A.mean_by_key(pairs, "k", "v").collect()} == {"x": 30.0, "y": -4.0}
 
 
 MEMBER_SCHEMA = ("data_date string, extracted_at timestamp, member_id bigint, member_name string, "
