@@ -49,6 +49,15 @@ def change_code(event_type: Column) -> Column:
     return F.element_at(F.create_map(*pairs), F.coalesce(event_type, F.lit("")))
 
 
+def distinct_slim(entries: DataFrame, *columns: Column | str) -> DataFrame:
+    """The given columns of one entry per log position.
+
+    Copies are alike, so filters and column choices may come first: only what
+    they leave is read and shuffled to remove copies.
+    """
+    return entries.select(*POSITION, *columns).dropDuplicates(POSITION)
+
+
 def distinct_entries(entries: DataFrame) -> DataFrame:
     """One entry per log position, from the earliest batch that holds it.
 
@@ -70,7 +79,7 @@ def coded(entries: DataFrame) -> DataFrame:
 
 def classify(entries: DataFrame) -> DataFrame:
     """Row-data entries coded and marked as data (DML) or schema (DDL) changes."""
-    c = coded(distinct_entries(entries))
+    c = distinct_slim(coded(entries), "event_type", "code")
     code = F.col("code")
     return c.select(*POSITION, "event_type", "code",
                     F.coalesce(code.isin(*DML_CODES), F.lit(False)).alias("is_dml"),
@@ -79,19 +88,16 @@ def classify(entries: DataFrame) -> DataFrame:
 
 def data_entries(entries: DataFrame) -> DataFrame:
     """Entries carrying data or schema changes; markers and QUERY are dropped."""
-    e = distinct_entries(entries)
     et = F.col("event_type")
-    return (e.where((F.col("entry_type") == "ROWDATA") & et.isNotNull() & (et != "QUERY"))
-            .select(*POSITION, "schema_name", "table_name", "event_type", "execute_time",
-                    "event_length", F.size("rows").cast("int").alias("n_rows")))
+    return distinct_slim(entries.where((F.col("entry_type") == "ROWDATA") & et.isNotNull() & (et != "QUERY")),
+                         "schema_name", "table_name", "event_type", "execute_time", "event_length",
+                         F.size("rows").cast("int").alias("n_rows"))
 
 
 def ddl_changes(entries: DataFrame) -> DataFrame:
     """One record per schema-change entry, with its statement and schema."""
-    c = coded(distinct_entries(entries))
-    return (c.where(F.col("code").isin(*DDL_CODES))
-            .select(*POSITION, "schema_name", "table_name", "code", "execute_time",
-                    F.col("event_length").alias("size"), "sql", "ddl_schema_name"))
+    return distinct_slim(coded(entries).where(F.col("code").isin(*DDL_CODES)), "schema_name", "table_name", "code",
+                         "execute_time", F.col("event_length").alias("size"), "sql", "ddl_schema_name")
 
 
 def explode_rows(entries: DataFrame) -> DataFrame:
@@ -318,26 +324,26 @@ def replication_lag(entries: DataFrame, now_ms: int | None = None) -> DataFrame:
 
 def transaction_markers(entries: DataFrame) -> DataFrame:
     """Transaction begin and end markers with their positions."""
-    e = distinct_entries(entries)
     et = F.col("entry_type")
-    return (e.where(et.isin("TRANSACTIONBEGIN", "TRANSACTIONEND"))
-            .select(*POSITION,
-                    F.when(et == "TRANSACTIONBEGIN", F.lit("begin")).otherwise(F.lit("end"))
-                    .alias("kind"), "execute_time",
-                    F.when(et == "TRANSACTIONBEGIN", F.col("thread_id")).alias("thread_id"),
-                    F.when(et == "TRANSACTIONEND", F.col("transaction_id")).alias("transaction_id")))
+    return distinct_slim(
+        entries.where(et.isin("TRANSACTIONBEGIN", "TRANSACTIONEND")),
+        F.when(et == "TRANSACTIONBEGIN", F.lit("begin")).otherwise(F.lit("end")).alias("kind"), "execute_time",
+        F.when(et == "TRANSACTIONBEGIN", F.col("thread_id")).alias("thread_id"),
+        F.when(et == "TRANSACTIONEND", F.col("transaction_id")).alias("transaction_id"))
 
 
 def volume_by_table(entries: DataFrame) -> DataFrame:
     """Change records and bytes per table, change type and UTC minute."""
-    rows = explode_rows(entries).select("schema_name", "table_name", "code",
-                                        "execute_time", "size")
-    ddl = ddl_changes(entries).select("schema_name", "table_name", "code",
-                                      "execute_time", "size")
+    n = F.size("rows")
+    changed = distinct_slim(coded(entries).where(F.col("code").isin(*DML_CODES) & (n > 0)), "schema_name", "table_name",
+                            "code", "execute_time", n.alias("n"), F.expr("event_length div size(rows)").alias("size"))
+    rows = changed.select("schema_name", "table_name", "code", "execute_time", "size", "n")
+    ddl = ddl_changes(entries).select("schema_name", "table_name", "code", "execute_time", "size",
+                                      F.lit(1).alias("n"))
     minute = minute_of(F.col("execute_time"))
     return (rows.unionByName(ddl).withColumn("minute", minute)
             .groupBy("schema_name", "table_name", "code", "minute")
-            .agg(F.count(F.lit(1)).alias("records"), F.sum("size").alias("bytes")))
+            .agg(F.sum("n").alias("records"), F.sum(F.col("size") * F.col("n")).alias("bytes")))
 
 
 def batch_messages(entries: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rillflow.operators import changes as C
+from rillflow.session import new_work_dir
 from rillflow.tables import read_table
 
 
@@ -58,10 +59,21 @@ def key_changes(spark: SparkSession, folder: str) -> DataFrame:
                                       "old_keys", "keys")
 
 
-def change_capture_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Normalized change records: one per changed row and one per schema change."""
-    records, _ = C.change_records(entries(spark, folder))
-    return records
+def change_capture_job(spark: SparkSession, folder: str, root: str | None = None,
+                       on_keyless: str = "quarantine") -> DataFrame:
+    """Normalized change records: one per changed row and one per schema change.
+
+    Records go to ``records`` below ``root``, rows of tables without a primary
+    key with their positions to ``quarantine``; ``on_keyless="fail"`` stops the
+    job instead, before it writes anything.
+    """
+    root = root or new_work_dir(spark, "changes")
+    records, quarantine = C.change_records(entries(spark, folder))
+    if on_keyless == "fail":
+        C.fail_on_keyless(quarantine)
+    quarantine.write.parquet(f"{root}/quarantine")
+    records.write.parquet(f"{root}/records")
+    return spark.read.schema(records.schema).parquet(f"{root}/records")
 
 
 def keyless_changes(spark: SparkSession, folder: str) -> DataFrame:
