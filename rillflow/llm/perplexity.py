@@ -179,7 +179,8 @@ def log_likelihoods(docs: DataFrame, model: DataFrame) -> DataFrame:
 def judged(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """doc_id, lang, perplexity, threshold, keep; ``trusted_ids`` names the documents to learn from."""
     trusted = trusted_ids.select("doc_id").distinct()
-    model = fit_model(docs.join(trusted, "doc_id", "left_semi"))
+    # The ids grow with the corpus, so they are shuffled at every size and never broadcast.
+    model = fit_model(docs.select("doc_id", "text").join(trusted.hint("merge"), "doc_id", "left_semi"))
     scores = materialize(log_likelihoods(docs, model).select(
         "doc_id", "lang", F.when(F.col("n") > 0, F.exp(-F.col("log") / F.col("n"))).alias("perplexity")))
     known = scores.join(trusted, "doc_id", "left_semi")
