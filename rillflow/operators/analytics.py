@@ -105,21 +105,41 @@ def merge_intervals(df: DataFrame, start: str, end: str, by: list[str] | None =
             .select(*by, start, end))
 
 
+def latest_before(df: DataFrame, by: list[str], order: list[str], mark: Column, name: str) -> DataFrame:
+    """Add the latest non-null ``mark`` among the rows before each one, per ``by`` key.
+
+    ``order`` names unique positions within a key; marks must rise with them.
+    NULL keys equal each other.  Neither a key nor the whole table is gathered
+    into one task: slices pass on their largest mark.
+    """
+    ranged = _slices(df.withColumn("_mark", mark), by, [F.col(c) for c in order])
+    slices = ranged.groupBy("_pid", *by).agg(F.max("_mark").alias("_slice_mark"))
+    earlier = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carry = slices.select(F.col("_pid").alias("_c_pid"), *[F.col(b).alias("_c_" + b) for b in by],
+                          F.max("_slice_mark").over(earlier).alias("_carry"))
+    rows = ranged.join(carry, _by_cond(ranged, carry, by, "_c_"), "left")
+    before = Window.partitionBy("_pid", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumn(name, F.coalesce(F.max("_mark").over(before), F.col("_carry"))).select(*df.columns, name)
+
+
 def global_positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Every row's 1-based place in a total order, computed without one big task.
 
-    Rows are range-partitioned by the order; each slice numbers its rows and
-    adds the row count of all earlier slices (a table of one row per slice).
+    Rows are range-partitioned by the order and numbered as they lie sorted in
+    their slice; each slice adds the row count of all earlier slices (a table of
+    one row per slice).
     """
-    ranged = _slices(df, [], order)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The lower 33 bits of the id are the row's place within its partition.
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    ranged = materialize(df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                         .withColumn("_pid", F.spark_partition_id()).withColumn("_local", place + 1))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         F.col("_pid").alias("_o_pid"),
         F.coalesce(F.sum("_n").over(Window.orderBy("_pid")
                                     .rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"))
-    local = Window.partitionBy("_pid").orderBy(*order)
-    numbered = ranged.withColumn("_local", F.row_number().over(local))
-    joined = numbered.join(F.broadcast(offsets), numbered["_pid"] == offsets["_o_pid"], "inner")
+    joined = ranged.join(F.broadcast(offsets), ranged["_pid"] == offsets["_o_pid"], "inner")
     return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint")).drop(
         "_pid", "_o_pid", "_offset", "_local")

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rillflow.operators import changes as C
+from rillflow.operators import replay
 from rillflow.session import new_work_dir
 from rillflow.tables import read_table
 
@@ -118,6 +120,21 @@ def change_batch_relay(spark: SparkSession, folder: str) -> DataFrame:
     return C.batch_messages(entries(spark, folder))
 
 
+def transaction_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, bytes, tables and duration of each source transaction."""
+    return replay.transaction_summary(entries(spark, folder))
+
+
+def change_apply_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The source tables as the log leaves them, written to a folder per table."""
+    records = change_capture_job(spark, folder)
+    rows = replay.apply_changes(records)
+    path = new_work_dir(spark, "source_snapshots")
+    (rows.withColumns({"source_schema": F.col("schema_name"), "source_table": F.col("table_name")})
+     .write.partitionBy("source_schema", "source_table").parquet(path))
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 # Reference SQL (DuckDB) over the same tables, for testing the queries above.
 
 _DISTINCT_ENTRIES = """
@@ -208,3 +225,25 @@ SELECT schema_name, table_name, code,
        COUNT(*) AS records, SUM(size) AS bytes
 FROM rec GROUP BY ALL
 """
+
+TRANSACTION_SUMMARY_SQL = _DISTINCT_ENTRIES.split("c AS (")[0].rstrip().rstrip(",") + """,
+m AS (
+  SELECT *, entry_type = 'ROWDATA' AS change,
+         SUM(CASE entry_type WHEN 'ROWDATA' THEN 0 ELSE 1 END) OVER (ORDER BY log_file, log_offset) AS marks,
+         SUM(CASE entry_type WHEN 'TRANSACTIONBEGIN' THEN 1 ELSE 0 END) OVER (ORDER BY log_file, log_offset) AS tx
+  FROM e WHERE entry_type <> 'ROWDATA' OR event_type IN ('INSERT', 'UPDATE', 'DELETE')),
+b AS (SELECT tx, marks AS first_mark, log_file, log_offset, thread_id, execute_time AS began
+      FROM m WHERE entry_type = 'TRANSACTIONBEGIN'),
+t AS (
+  SELECT b.*, m.change, m.entry_type, m.transaction_id, m.execute_time, m.event_length, len(m.rows) AS n_rows,
+         m.schema_name, m.table_name
+  FROM m JOIN b ON m.tx = b.tx
+   AND (m.marks = b.first_mark OR (m.marks = b.first_mark + 1 AND m.entry_type = 'TRANSACTIONEND')))
+SELECT log_file, log_offset, thread_id, MAX(transaction_id) AS transaction_id,
+       BOOL_OR(entry_type = 'TRANSACTIONEND') AS closed, COUNT(*) FILTER (change) AS entries,
+       CAST(COALESCE(SUM(n_rows) FILTER (change), 0) AS BIGINT) AS changed_rows,
+       CAST(COALESCE(SUM(event_length) FILTER (change), 0) AS BIGINT) AS total_bytes,
+       COUNT(DISTINCT {'s': schema_name, 't': table_name}) FILTER (change) AS tables,
+       MAX(execute_time) - MAX(began) AS duration_ms
+FROM t GROUP BY log_file, log_offset, thread_id
+"""
