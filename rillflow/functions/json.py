@@ -151,10 +151,24 @@ def typed_equal(a: Column, b: Column) -> Column:
             & a["txt"].eqNullSafe(b["txt"]))
 
 
+def number_text(v: Column) -> Column:
+    """A JSON number in plain digits, the same for equal numbers: ``1``, ``1.0`` and ``1e0`` give ``1``.
+
+    Numbers that don't fit into 38 digits keep their JSON text.
+    """
+    number, text = as_double(v), json_text(v)
+    # Only numbers spelled with an exponent are doubles; these have 17 digits at most.
+    whole = F.when(number % 1 == 0, F.try_variant_get(v, "$", "decimal(38,0)").cast("string"))
+    digits = F.when(F.abs(number) < 1, text.try_cast("decimal(38,37)")).otherwise(text.try_cast("decimal(38,18)"))
+    plain = F.coalesce(whole, F.when(digits != 0, F.rtrim(digits.cast("string"), F.lit("0"))))
+    return F.when(type_name(v).isin(*FLOAT_TYPES), F.coalesce(plain, text)).otherwise(text)
+
+
 def dimension_text(v: Column) -> Column:
-    """Text of a dimension value: strings as they are, other values as JSON text."""
+    """Text of a dimension value: strings as they are, numbers by value, others as JSON text."""
     return F.when(is_null_value(v), F.lit(None).cast("string")) \
             .when(is_string(v), as_string(v)) \
+            .when(is_number(v), number_text(v)) \
             .otherwise(json_text(v))
 
 

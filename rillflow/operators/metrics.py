@@ -75,6 +75,37 @@ def measured_pairs(events: DataFrame, rules: DataFrame) -> DataFrame:
     return with_dimension(filter_matches(route(events, rules)))
 
 
+def rule_coverage(events: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per sender and event name: events, rules, and events that some rule counts.
+
+    ``coverage`` is ``unmeasured`` without a rule, ``idle`` if no rule counts an
+    event, else ``measured``.  The rules of a pair travel as one array, so each
+    event stays one row, however many rules it has.
+    """
+    names = [F.col("sender"), F.col("event_name").alias("name")]
+    by_pair = rules.groupBy(*names).agg(F.collect_list(F.struct(*_RULE_COLUMNS)).alias("_rules"))
+    payload = F.col("payload_obj")
+
+    def counts(rule: Column) -> Column:
+        dimension = dimension_of(payload, rule["dimension_field"], rule["dimension_format"])
+        measure = J.strict_measure(J.member(payload, rule["aggregation_field"]))
+        return (passes_filters(rule["filters"], payload) & dimension.isNotNull()
+                & ((rule["metrics_type"] == "Counter") | measure.isNotNull()))
+
+    none = F.lit(0).cast("bigint")
+    seen = (events.join(by_pair, ["sender", "name"], "left").groupBy("sender", "name")
+            .agg(F.count(F.lit(1)).alias("events"), F.count_if(F.exists("_rules", counts)).alias("counted_events"))
+            .withColumn("rules", none))
+    known = rules.groupBy(*names).agg(F.count(F.lit(1)).alias("rules")).withColumns(
+        {"events": none, "counted_events": none})
+    totals = seen.unionByName(known).groupBy("sender", "name").agg(
+        *[F.sum(c).alias(c) for c in ("events", "rules", "counted_events")])
+    coverage = (F.when(F.col("rules") == 0, "unmeasured").when(F.col("counted_events") == 0, "idle")
+                .otherwise("measured"))
+    return totals.select("sender", F.col("name").alias("event_name"), "events", "rules", "counted_events",
+                         coverage.alias("coverage"))
+
+
 def _keyed(df: DataFrame) -> DataFrame:
     return df.withColumnRenamed("event_minute", "event_time")
 

@@ -143,6 +143,35 @@ def passes_filters(filters: Column, payload_obj: Column) -> Column:
 
 # File-form rules: one rule set per event name with a window in seconds.
 
+FILE_RULES_TYPE = ("name string, sender string, windowSize string, "
+                   "metrics array<struct<name:string,type:string,config:map<string,string>>>")
+
+
+def _set_metrics(sets: DataFrame, *keep: str) -> DataFrame:
+    """One row per metric of each rule set, with both spellings of a setting read alike."""
+    cfg = F.col("m.config")
+
+    def pick(*names: str) -> Column:
+        return F.coalesce(*[cfg.getItem(n) for n in names])
+
+    return sets.select(F.col("name").alias("rule_set"), "sender", *keep, F.explode("metrics").alias("m")).select(
+        "rule_set", "sender", *keep, F.col("m.name").alias("metrics_name"), F.col("m.type").alias("metrics_type"),
+        cfg.getItem("aggregationField").alias("aggregation_field"),
+        pick("aggregationFunc", "aggregationFuncs").alias("aggregation_func"),
+        pick("dimensionFields", "dimentionFields").alias("dimension_field"))
+
+
+def file_rule_check(rule_sets: DataFrame) -> DataFrame:
+    """Each metric of file-form rule sets with its settings and, if it can't run, the reason."""
+    metrics = _set_metrics(rule_sets.withColumn("window_size", F.col("windowSize")), "window_size")
+    window, kind, func = F.col("window_size"), F.col("metrics_type"), F.col("aggregation_func")
+    reason = (F.when(window.isNull() | ~window.rlike(r"^[0-9]+\z"), "bad_window")
+              .when(kind.isNull() | ~kind.isin(*METRIC_TYPES), "unknown_type")
+              .when((kind == "Gauge") & (func.isNull() | ~func.isin(*AGGREGATIONS)), "unknown_function")
+              .when(kind.isin("Gauge", "Histogram") & F.col("aggregation_field").isNull(), "no_field"))
+    return metrics.withColumn("reason", reason)
+
+
 def file_rules(rule_sets: DataFrame, validate: bool = True) -> DataFrame:
     """Validated metrics of file-form rule sets, one row per metric.
 
@@ -156,22 +185,7 @@ def file_rules(rule_sets: DataFrame, validate: bool = True) -> DataFrame:
     sets = rule_sets.withColumn("window_seconds", F.when(whole, window.try_cast("bigint")))
     if validate:
         sets = sets.where(whole)
-    metric = F.col("m")
-    cfg = metric["config"]
-
-    def pick(*names: str) -> Column:
-        return F.coalesce(*[cfg.getItem(n) for n in names])
-
-    flat = sets.select(
-        F.col("name").alias("rule_set"), "sender", "window_seconds",
-        F.explode("metrics").alias("m"),
-    ).select(
-        "rule_set", "sender", "window_seconds",
-        metric["name"].alias("metrics_name"), metric["type"].alias("metrics_type"),
-        pick("aggregationFunc", "aggregationFuncs").alias("aggregation_func"),
-        pick("dimensionFields", "dimentionFields").alias("dimension_field"),
-        cfg.getItem("aggregationField").alias("aggregation_field"),
-    )
+    flat = _set_metrics(sets, "window_seconds")
     if not validate:
         return flat
     mtype = F.col("metrics_type")

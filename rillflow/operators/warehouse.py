@@ -25,6 +25,9 @@ SOURCE_COLUMNS = ["member_id", "member_name", "email", "tier", "points", "city",
 SNAPSHOT_COLUMNS = ["dw_key", "dw_updated_at", *SOURCE_COLUMNS]
 VERSION_COLUMNS = ["member_name", "email", "tier", "points", "city", "status", "referrer_code"]
 
+# Which of a key's rows in one run is its newest: the largest by these columns, NULL lowest.
+NEWEST = ["dw_updated_at", "updated_at", "points"]
+
 
 def reversed_key(key: Column) -> Column:
     """Warehouse key: the key as decimal text, characters reversed (120 -> '021')."""
@@ -73,7 +76,7 @@ def _latest(df: DataFrame, group: list[str], order: list[str]) -> DataFrame:
 def latest_per_key(landing: DataFrame) -> DataFrame:
     """Newest row per ``dw_key``: latest load time, then ``updated_at`` (NULL
     lowest), then largest ``points``."""
-    out = _latest(landing, ["dw_key"], ["dw_updated_at", "updated_at", "points"])
+    out = _latest(landing, ["dw_key"], NEWEST)
     return out.select(*landing.columns)
 
 
@@ -94,43 +97,60 @@ def upsert_snapshot(snapshot: DataFrame | None, increment: DataFrame,
     return merged.select(*columns)
 
 
-def latest_over_runs(landing: DataFrame) -> DataFrame:
+def latest_over_runs(landing: DataFrame, order: list[str] = NEWEST) -> DataFrame:
     """Final row per key after loading every run in label order.
 
     Loading runs one after another leaves, for each key, the winner of the
-    last run that holds it; so one aggregate ordered by ``(data_date,
-    dw_updated_at, updated_at, points)`` gives the same snapshot in one pass.
+    last run that holds it; so one aggregate ordered by ``data_date`` and then
+    ``order`` gives the same snapshot in one pass.
     """
-    out = _latest(landing, ["dw_key"], ["data_date", "dw_updated_at", "updated_at", "points"])
-    return out.select(*landing.columns)
+    return _latest(landing, ["dw_key"], ["data_date", *order]).select(*landing.columns)
 
 
-def chain_history(snapshot: DataFrame, landing: DataFrame) -> DataFrame:
+def chain_history(snapshot: DataFrame | None, landing: DataFrame, compared: list[str] = VERSION_COLUMNS,
+                  order: list[str] = NEWEST) -> DataFrame:
     """Type-2 history: versions of each key with ``[valid_from, valid_to)``.
 
-    Versions are the snapshot row, then the latest row of each run, ordered
-    by load time; a version equal to the previous one in the tracked columns
-    merges into it.  A key has at most one version per run, so the windows
-    below hold a bounded number of rows per key.
+    Versions are the snapshot row, then the latest row of each run by ``order``,
+    in order of load time; a version equal to the previous one in the
+    ``compared`` columns merges into it.  A key has at most one version per run,
+    so the windows below hold a bounded number of rows per key.
     """
-    per_run = _latest(landing, ["dw_key", "data_date"], ["dw_updated_at", "updated_at", "points"])
-    cols = ["dw_key", "dw_updated_at", "member_id", "member_name", "email", "tier", "points",
-            "city", "status", "updated_at", "referrer_code"]
-    snap = snapshot.select(*[F.col(c) if c in snapshot.columns else F.lit(None).cast("string")
-                             .alias(c) for c in cols], F.lit("").alias("_run"))
-    runs = per_run.select(*cols, F.col("data_date").alias("_run"))
-    versions = snap.unionByName(runs)
+    versions = _latest(landing, ["dw_key", "data_date"], order).withColumnRenamed("data_date", "_run")
+    if snapshot is not None:
+        held = snapshot.select(*[c for c in snapshot.columns if c in landing.columns], F.lit("").alias("_run"))
+        versions = versions.unionByName(held, allowMissingColumns=True)
     w = Window.partitionBy("dw_key").orderBy("dw_updated_at", "_run")
-    prev = F.struct(*[F.lag(c).over(w).alias(c) for c in VERSION_COLUMNS])
-    cur = F.struct(*[F.col(c) for c in VERSION_COLUMNS])
-    first = F.row_number().over(w) == 1
-    changed = versions.withColumn("_new", first | ~prev.eqNullSafe(cur)).where(F.col("_new"))
-    w2 = Window.partitionBy("dw_key").orderBy("dw_updated_at", "_run")
-    out = changed.withColumn("valid_from", F.col("dw_updated_at")).withColumn(
-        "valid_to", F.lead("dw_updated_at").over(w2))
-    return out.select("dw_key", "member_id", "member_name", "email", "tier", "points", "city",
-                      "status", "referrer_code", "updated_at", "valid_from", "valid_to",
-                      F.col("valid_to").isNull().alias("is_current"))
+    same = F.row_number().over(w) > 1
+    for c in compared:
+        same = same & F.lag(c).over(w).eqNullSafe(F.col(c))
+    changed = versions.withColumn("_same", same).where(~F.col("_same"))
+    columns = [c for c in landing.columns if c not in ("dw_updated_at", "data_date")]
+    return changed.select(*columns, F.col("dw_updated_at").alias("valid_from"),
+                          F.lead("dw_updated_at").over(w).alias("valid_to")).withColumn(
+        "is_current", F.col("valid_to").isNull())
+
+
+def snapshot_drift(snapshot: DataFrame, landing: DataFrame) -> DataFrame:
+    """Members that the snapshot lacks, has in excess, or holds with other values than the source.
+
+    The source's row of a key is its newest over all runs; of equally new rows,
+    the smallest by the compared columns.
+    """
+    compared = [*[c for c in VERSION_COLUMNS if c != "referrer_code"], "updated_at"]
+    row = F.struct(*compared, "member_id")
+    newest = (landing.groupBy("dw_key", *NEWEST).agg(F.min(row).alias("_row"))
+              .groupBy("dw_key").agg(F.max(F.struct(*NEWEST, "_row")).alias("_best"))
+              .select("dw_key", F.col("_best._row").alias("source")))
+    both = newest.join(snapshot.select("dw_key", row.alias("held")), "dw_key", "full")
+    status = F.when(F.col("held").isNull(), "missing").when(F.col("source").isNull(), "extra").otherwise("different")
+    differs = F.array_compact(F.array(*[
+        F.when(~F.col(f"source.{c}").eqNullSafe(F.col(f"held.{c}")), F.lit(c)) for c in compared]))
+    none = F.array().cast("array<string>")
+    return (both.select("dw_key", F.coalesce("source.member_id", "held.member_id").alias("member_id"),
+                        status.alias("status"), differs.alias("differing"))
+            .where((F.col("status") != "different") | (F.size("differing") > 0))
+            .withColumn("differing", F.when(F.col("status") == "different", F.col("differing")).otherwise(none)))
 
 
 def precheck(extracts: DataFrame, key: str = "member_id") -> DataFrame:

@@ -18,6 +18,7 @@ from rillflow.operators import events as E
 from rillflow.operators.common import held
 from rillflow.operators import metrics as M
 from rillflow.operators import rules as R
+from rillflow.sources import files as sources
 from rillflow.tables import read_table
 
 LOG = logging.getLogger(__name__)
@@ -170,8 +171,19 @@ def batch_row_counts(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("error").isNotNull()).alias("rejected"))
 
 
+def event_rule_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Which senders and event names no rule measures, and which rules count nothing."""
+    rules = rules_accepted(spark, folder)
+    return M.rule_coverage(metric_events(spark, folder, rules), rules)
+
+
 # File-configured metrics over the lines topic.
 
+def file_rule_load(spark: SparkSession, path: str) -> DataFrame:
+    """The metrics of a JSON rule file with the reason why one can't run."""
+    return R.file_rule_check(sources.json_scan(spark, path, R.FILE_RULES_TYPE))
+
+
 def _file_pairs(spark: SparkSession, folder: str, validate: bool = True) -> DataFrame:
     rules = held(R.file_rules(read_table(spark, folder, "rule_sets"), validate))
     return M.route_by_name(E.decode_bare(messages(spark, folder)), rules)
@@ -307,6 +319,45 @@ def metric_store_merge(spark: SparkSession, folder: str,
     return ST.current(spark, root).select(*M.METRIC_KEY, "value", "vcount")
 
 
+def metric_store_replay_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Load messages day by day, deliver each day again, and count the stored rows this changes.
+
+    A day is delivered again under the batch id it had.  The store's states
+    before and after are compared row by row, write times included.
+    """
+    from rillflow.session import new_work_dir
+    from rillflow.sinks import store as ST
+
+    rules, work = rules_accepted(spark, folder), new_work_dir(spark, "metric_replay")
+    msgs = messages(spark, folder).where(F.col("topic") == E.ENVELOPE_TOPIC)
+    decoded = E.decode_slim(msgs, R.referenced_members(rules)).withColumn("batch_day", F.to_date("arrival_time"))
+    decoded.write.partitionBy("batch_day").parquet(f"{work}/decoded")
+    decoded = spark.read.schema(decoded.schema).parquet(f"{work}/decoded")
+    pairs = M.measured_pairs(decoded.where("error IS NULL"), rules)
+    days = [r.batch_day for r in decoded.select("batch_day").distinct().orderBy("batch_day").collect()]
+
+    def deliver(batch_id: int) -> DataFrame:
+        rows = M.store_rows(pairs.where(F.col("batch_day") == F.lit(days[batch_id])))
+        ST.merge_batch_by_day(spark, f"{work}/metrics", batch_id, ST.stamp_times(rows, F.current_timestamp()),
+                              M.merge_metrics, "event_time")
+        return ST.current_by_day(spark, f"{work}/metrics")
+
+    counted = pairs.where("metrics_type = 'Counter'").unionByName(
+        M.with_strict_measure(pairs.where("metrics_type = 'Gauge'")), allowMissingColumns=True)
+    stored = (counted.select("batch_day", F.col("event_minute").alias("event_time"), *M.METRIC_KEY[1:]).distinct()
+              .groupBy("batch_day").agg(F.count(F.lit(1)).alias("store_rows")))
+    report = (decoded.groupBy("batch_day").agg(F.count_if(F.col("error").isNull()).alias("events"))
+              .join(stored, "batch_day", "left"))
+    if not days:
+        return report.withColumn("changed_rows", F.lit(0).cast("bigint"))
+    first = [deliver(batch_id) for batch_id in range(len(days))]
+    states = [first[-1], *(deliver(batch_id) for batch_id in range(len(days)))]
+    changed = (ST.changed_keys(states, M.METRIC_KEY).groupBy("state").agg(F.count(F.lit(1)).alias("changed_rows"))
+               .withColumn("batch_day", F.element_at(F.array(*map(F.lit, days)), F.col("state"))))
+    return report.join(changed, "batch_day", "left").select(
+        "batch_day", "events", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("store_rows", "changed_rows")])
+
+
 def _minute_batches(spark: SparkSession, folder: str) -> DataFrame:
     rules = rules_accepted(spark, folder)
     ev = metric_events(spark, folder, rules).withColumn(

@@ -11,6 +11,7 @@ import decimal
 import os
 import tempfile
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -40,6 +41,8 @@ def spark():
 
 
 def _norm_value(v):
+    if isinstance(v, np.ndarray):
+        return v.tolist()
     if isinstance(v, decimal.Decimal):
         return float(v)
     if isinstance(v, pd.Timestamp):

@@ -11,6 +11,7 @@ import datetime as dt
 import json
 import math
 import re
+from collections import Counter
 from decimal import ROUND_FLOOR, Decimal
 
 import pyarrow.parquet as pq
@@ -238,6 +239,39 @@ def test_filter_matches_and_dimensions(spark, folder, model):
     assert got == want
 
 
+def test_rule_coverage(spark, folder, model):
+    events, rules, counted = Counter(), Counter(), {}
+    for e in model["events"].values():
+        events[e["sender"], e["name"]] += 1
+    for r in model["rules"]:
+        rules[r["sender"], r["event"]] += 1
+    for pos, r, _, _, m in model["pairs"]:
+        if r["type"] == "Counter" or m is not None:
+            counted.setdefault((r["sender"], r["event"]), set()).add(pos)
+    expected = {}
+    for pair in events.keys() | rules.keys():
+        n = len(counted.get(pair, ()))
+        expected[pair] = (events[pair], rules[pair], n,
+                          "unmeasured" if not rules[pair] else "measured" if n else "idle")
+    got = PM.event_rule_coverage(spark, folder).collect()
+    assert len(got) == len(expected)
+    assert {(r.sender, r.event_name): (r.events, r.rules, r.counted_events, r.coverage) for r in got} == expected
+
+
+def test_second_deliveries_change_no_stored_row(spark, folder, model):
+    days = {(m["msg_partition"], m["msg_offset"]): m["arrival_time"].date()
+            for m in pq.read_table(f"{folder}/event_messages.parquet").to_pylist() if m["topic"] == "app.events"}
+    stored = {}
+    for pos, r, d, minute, m in model["pairs"]:
+        if r["type"] == "Counter" or (r["type"] == "Gauge" and m is not None):
+            stored.setdefault(days[pos], set()).add((minute, r["sender"], r["name"], d))
+    events = Counter(days[pos] for pos in model["events"])
+    got = PM.metric_store_replay_check(spark, folder).collect()
+    assert len(got) == len(set(days.values()))
+    assert {r.batch_day: tuple(r[1:]) for r in got} == {
+        day: (events[day], len(stored.get(day, ())), 0) for day in days.values()}
+
+
 def test_strict_measures(spark, folder, model):
     got = {(r.msg_partition, r.msg_offset, r.rule_id): r.measure
            for r in PM.strict_measures(spark, folder).collect()}

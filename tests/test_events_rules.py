@@ -14,6 +14,7 @@ from rillflow.functions import json as J
 from rillflow.operators import events as E
 from rillflow.operators import metrics as M
 from rillflow.operators import rules as R
+from rillflow.plans import metrics as PM
 
 MSG_SCHEMA = ("msg_offset bigint, topic string, msg_partition int, msg_key string, "
               "value string, arrival_time timestamp")
@@ -168,6 +169,35 @@ def test_dimension_rules(spark):
     assert got['{"ch": null}'] == ("_ALL_", None, None)
 
 
+def test_equal_numbers_give_equal_text(spark):
+    spelled = {"1": ["1", "1.0", "1e0", "0.1E1"], "1.5": ["1.5", "1.50", "15e-1"], "100": ["100", "100.0", "1e2"],
+               "0": ["0", "0.0", "0e5"], "-0.00000012": ["-0.00000012", "-1.2e-7"],
+               "100000000000000000000": ["100000000000000000000", "1e20"],
+               "12345678901234567890.5": ["12345678901234567890.50"], "9007199254740993": ["9007199254740993"]}
+    rows = [(text, number) for text, numbers in spelled.items() for number in numbers]
+    df = spark.createDataFrame(rows, "expected string, number string")
+    got = df.select("*", J.dimension_text(J.parse(F.col("number"))).alias("text")).collect()
+    assert [r.text for r in got] == [r.expected for r in got]
+
+
+def test_file_rules_name_why_a_metric_cannot_run(spark, tmp_path):
+    path = tmp_path / "rules.json"
+    path.write_text("""
+{"name": "A", "sender": "S", "windowSize": "60", "metrics": [{"name": "ok", "type": "Gauge", "config": \
+{"aggregationField": "x", "aggregationFuncs": "sum", "dimentionFields": "os"}}, {"name": "kind", "type": "gauge"}, \
+{"name": "func", "type": "Gauge", "config": {"aggregationFunc": "p90"}}, {"name": "field", "type": "Histogram"}]}
+{"name": "B", "windowSize": "ten", "metrics": [{"name": "window", "type": "Counter"}]}
+{"windowSize": "0", "metrics": [{"name": "zero", "type": "Counter"}]}
+{"name": "C", "windowSize": "5", "metrics": []}
+{"name": "D"}
+""".replace("\\\n", "").strip())
+    rows = {r.metrics_name: r for r in PM.file_rule_load(spark, str(path)).collect()}
+    assert {name: r.reason for name, r in rows.items()} == {
+        "ok": None, "kind": "unknown_type", "func": "unknown_function", "field": "no_field",
+        "window": "bad_window", "zero": None}
+    assert rows["ok"][:8] == ("A", "S", "60", "ok", "Gauge", "x", "sum", "os")
+
+
 @pytest.mark.parametrize("values,p50,p75,p95", [
     ([1, 2, 3, 4], 3, 3, 4),
     ([10, 20, 30, 40], 30, 30, 40),
