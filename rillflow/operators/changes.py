@@ -24,6 +24,11 @@ COLUMN_TYPE = ("struct<index:int,name:string,sql_type:int,value:string,"
                "is_key:boolean,is_null:boolean,updated:boolean>")
 COLUMNS_TYPE = f"array<{COLUMN_TYPE}>"
 
+ENTRY_TYPE = ("struct<batch_id:bigint,log_file:string,log_offset:bigint,execute_time:bigint,event_length:bigint,"
+              "source_type:string,schema_name:string,table_name:string,entry_type:string,event_type:string,sql:string,"
+              "ddl_schema_name:string,thread_id:bigint,transaction_id:string,"
+              f"rows:array<struct<before:{COLUMNS_TYPE},after:{COLUMNS_TYPE}>>>")
+
 # Event type names and their one- or two-letter change codes.
 CHANGE_CODES = {
     "INSERT": "I", "UPDATE": "U", "DELETE": "D",
@@ -359,3 +364,9 @@ def batch_messages(entries: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct(*cols))).alias("_entries"))
     return agg.select("batch_id", "n_entries", "total_bytes",
                       F.to_json("_entries", {"ignoreNullFields": "false"}).alias("message"))
+
+
+def message_entries(messages: DataFrame, column: str = "message") -> DataFrame:
+    """The log entries of messages in the form of :func:`batch_messages`; other texts give none."""
+    entries = F.from_json(column, f"array<{ENTRY_TYPE}>")
+    return messages.select(F.explode(entries).alias("_e")).where("_e.log_file IS NOT NULL").select("_e.*")

@@ -98,3 +98,12 @@ def test_snapshot_equals_plain_replay(spark, data_dir, scale):
     actual = left(PC.change_apply_snapshot(spark, folder))
     assert len(actual) == len(set(actual))
     assert set(actual) == replayed(records)
+
+
+def test_entries_survive_a_message(spark, data_dir):
+    entries = PC.entries(spark, f"{data_dir}/odd")
+    other = spark.createDataFrame([("no entries",), ("[]",), (None,)], "message string")
+    back = C.message_entries(C.batch_messages(entries).select("message").union(other))
+    assert back.columns == entries.columns
+    sent = entries.dropDuplicates(["batch_id", *C.POSITION])
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, sent.collect()))
