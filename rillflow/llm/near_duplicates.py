@@ -11,8 +11,11 @@ Texts that agree in a whole band of coordinates share a bucket.  Instead of all
 pairs of a bucket, which grow with its square, each text is compared with the
 bucket's hub, the text with the most company over all its buckets, and then, if
 that doesn't connect them, with its neighbour in the bucket ordered by the rest
-of the signature, where the most similar texts stand side by side.  Every link
-is checked on the full sets of shingles; connected links form the classes.
+of the signature, where the most similar texts stand side by side.  The texts of
+buckets that are still not connected, such as letters that share boilerplate, are
+compared by their rarest shingles: similar texts have one of these in common, so
+each pair that can be similar is checked or already connected.  Every link is
+checked on the full sets of shingles; connected links form the classes.
 
 Equal texts are merged first and share a class, texts without words too.  Null
 texts count as empty.
@@ -27,7 +30,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType
 
@@ -113,6 +116,13 @@ def shingle_sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array(out, pa.binary())
 
 
+@F.arrow_udf(ArrayType(LongType()))
+def unpacked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The hashes of packed sets."""
+    for sets in batches:
+        yield pa.array([np.frombuffer(x.as_py(), np.int64) for x in sets], pa.list_(pa.int64()))
+
+
 @F.arrow_udf(DoubleType())
 def jaccard(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """Similarity of two packed sets."""
@@ -156,6 +166,37 @@ def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = rows.iloc[-1:]
 
 
+def pairs_in_reach(texts: DataFrame) -> DataFrame:
+    """a, b: all pairs of different ``root`` that can reach ``SIMILARITY``, and some that don't.
+
+    ``texts`` holds member, root and shingles.  With each set in one common order,
+    sets of m and n shingles that first meet at places i and j share at most
+    min(m - i, n - j).  Rare shingles come first, so that few texts meet.
+    """
+    rows = materialize(texts.select("member", "root", (F.octet_length("shingles") / 8).cast("int").alias("size"),
+                                    F.explode(unpacked("shingles")).alias("shingle")))
+    # Shingles of one root only come before all others, as no pair meets there.
+    common = (rows.groupBy("shingle").agg(F.count("*").alias("df"), F.min("root").alias("low"), F.max("root").alias("high"))
+              .where("low < high").select("shingle", "df"))
+    of_member = Window.partitionBy("member")
+    left = F.count("*").over(of_member) - F.row_number().over(of_member.orderBy("df", "shingle")) + 1
+    # What the set has from this place on must be enough for a set of the least or of the same size.
+    placed = materialize(rows.join(common, "shingle").withColumn("left", left)
+                         .where(F.col("left") >= SIMILARITY * F.col("size") - 1e-6).drop("df"))
+    short = placed.where(F.col("left") >= 2 * SIMILARITY / (1 + SIMILARITY) * F.col("size") - 1e-6)
+    side = lambda df, x: df.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in ("member", "root", "size", "left")))
+    # Roots meet before their texts do, so that a large class isn't paired with itself.
+    best = lambda df, x: df.groupBy("shingle", F.col("root").alias(f"root_{x}")).agg(
+        F.max("left").alias(f"left_{x}"), F.min("size").alias(f"size_{x}"))
+    enough = (F.least("left_a", "left_b")
+              >= SIMILARITY / (1 + SIMILARITY) * (F.col("size_a") + F.col("size_b")) - 1e-6)
+    roots = (best(short, "a").join(best(placed, "b"), "shingle").where("root_a != root_b").where(enough)
+             .select("shingle", "root_a", "root_b"))
+    return (roots.join(side(short, "a"), ["shingle", "root_a"]).join(side(placed, "b"), ["shingle", "root_b"])
+            .where("(size_a, member_a) < (size_b, member_b)").where(enough)
+            .select(F.col("member_a").alias("a"), F.col("member_b").alias("b")))
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """doc_id and class_id, the smallest doc_id of its class, for every document."""
     signed = materialize(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
@@ -189,7 +230,15 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     beside = (apart.join(split, "bucket", "left_semi").select("bucket", "place", "member", "root")
               .repartitionByRange("bucket", "place", "member").sortWithinPartitions("bucket", "place", "member")
               .mapInPandas(_neighbours, "a long, b long"))
-    classes = connected(to_hub.unionByName(linked(beside)))
+    links = materialize(to_hub.unionByName(linked(beside)))
+    roots = connected(links)
+    placed = materialize(shared.select("bucket", "member").join(roots.withColumnRenamed("node", "member"), "member", "left")
+                         .select("bucket", "member", F.coalesce("root", "member").alias("root")))
+    # Both texts of a bucket of two have been compared.
+    open_buckets = (placed.groupBy("bucket").agg(F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high"))
+                    .where("size > 2 AND low < high").select("bucket"))
+    unsettled = placed.join(open_buckets, "bucket", "left_semi").select("member", "root").distinct()
+    classes = connected(links.unionByName(linked(pairs_in_reach(unsettled.join(sets, "member")))))
     copies = texts.select("text_key", "member").join(classes.withColumnRenamed("node", "member"), "member", "left")
     return (signed.select("doc_id", "text_key").join(
         copies.select("text_key", F.coalesce("root", "member").alias("class_id")), "text_key")

@@ -69,5 +69,18 @@ def test_classes_equal_all_pairs(spark):
     assert {r.doc_id: r.class_id for r in found} == brute(texts)
 
 
+def test_pairs_inside_a_family_with_shared_boilerplate(spark):
+    rng = random.Random(4)
+    fresh = lambda n: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+    letter, texts = fresh(177), {}
+    for i in range(250):  # 0.82 to the other text of the pair, 0.76 to all others
+        common = letter + fresh(7)
+        texts |= {i: " ".join(common + fresh(20)), 1000 + i: " ".join(common + fresh(20))}
+    found = nd.near_duplicate_classes(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    expected = brute(texts)
+    assert len(set(expected.values())) == 250
+    assert {r.doc_id: r.class_id for r in found} == expected
+
+
 def test_empty_table(spark):
     assert nd.near_duplicate_classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
