@@ -34,6 +34,8 @@ from rillflow.llm.text import IN_WORD, blocks
 Q = 8
 ERROR_SHARE = 0.1
 WINDOW = 400
+# Any part of a window's length then lacks at most 20 characters of some window, within its 40 edits.
+STRIDE = 40
 LEAST_CHARS = 30
 BLOCK_CHARS = 2_000_000
 TABLE_BITS = 22
@@ -151,7 +153,7 @@ def benchmark_passages(benchmark: DataFrame) -> DataFrame:
     """item_id and the windows that its text is sought in."""
     size = F.length("text")
     starts = F.when(size <= WINDOW, F.array(F.lit(1))).otherwise(F.array_union(
-        F.sequence(F.lit(1), size - WINDOW + 1, F.lit(WINDOW // 2)), F.array(size - WINDOW + 1)))
+        F.sequence(F.lit(1), size - WINDOW + 1, F.lit(STRIDE)), F.array(size - WINDOW + 1)))
     return (benchmark.where(size >= LEAST_CHARS).select("item_id", "text", F.explode(starts).alias("start"))
             .select("item_id", F.expr(f"substring(text, start, {WINDOW})").alias("passage")).distinct())
 

@@ -62,3 +62,12 @@ def test_part_of_a_long_item_and_blocks(spark, monkeypatch):
     assert [tuple(r)[:2] for r in c.leaked_passages(docs, benchmark).collect()] == [(1, "a")]
     assert c.leaked_passages(docs, benchmark.limit(0)).count() == 0
     assert c.leaked_passages(docs.limit(0), benchmark).count() == 0
+
+
+def test_part_between_two_windows(spark):
+    rng = random.Random(6)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
+    long = prose(150)
+    docs = spark.createDataFrame([(1, prose(20) + long[100:500] + prose(20)), (2, prose(90))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([("a", long)], "item_id string, text string")
+    assert [r.doc_id for r in c.leaked_passages(docs, benchmark).collect()] == [1]
