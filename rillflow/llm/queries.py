@@ -13,6 +13,7 @@ from rillflow.llm.near_duplicates import near_duplicate_classes
 from rillflow.llm.page_language import page_languages
 from rillflow.llm.perplexity import judged
 from rillflow.llm.pseudonyms import with_pseudonyms
+from rillflow.llm.resampling import resampled
 from rillflow.tables import read_table
 
 
@@ -99,3 +100,8 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
 def languages_of_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every web page, from a text model learned from the documents' languages."""
     return page_languages(read_table(spark, folder, "pages"), read_table(spark, folder, "documents"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark's words and draw a tenth of them."""
+    return resampled(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
