@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rillflow.llm import bpe, secret_scan, toxicity, vector_search
 from rillflow.llm.contamination import leaked_passages
+from rillflow.llm.conversation_trie import conversation_trie
 from rillflow.llm.near_duplicates import near_duplicate_classes
 from rillflow.llm.page_language import page_languages
 from rillflow.llm.perplexity import judged
@@ -105,3 +106,8 @@ def languages_of_pages(spark: SparkSession, folder: str) -> DataFrame:
 def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     """Weigh every document by its likeness to the benchmark's words and draw a tenth of them."""
     return resampled(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """The trie of all conversations' openings, with what sharing them would save."""
+    return conversation_trie(read_table(spark, folder, "conversations"))

@@ -40,12 +40,13 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def words(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def words(data: np.ndarray, ends: np.ndarray, in_word: np.ndarray = IN_WORD) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in a block of UTF-8 texts, and the text of each.
 
-    Words are runs of ASCII letters and digits and of all other non-ASCII characters.
+    Words are runs of bytes in ``in_word``: by default of ASCII letters and digits and
+    of all other non-ASCII characters.
     """
-    inside = np.r_[False, IN_WORD[data], False]
+    inside = np.r_[False, in_word[data], False]
     edges = inside[1:] != inside[:-1]
     cuts = ends[:-1][(ends[:-1] > 0) & (ends[:-1] < len(data))]
     joint = cuts[inside[cuts] & inside[cuts + 1]]  # where one text's word touches the next one's
@@ -57,12 +58,13 @@ def words(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(ends, start, side="right")
 
 
-def shingles(data: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+def shingles(data: np.ndarray, ends: np.ndarray, size: int,
+             in_word: np.ndarray = IN_WORD) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words and the text of each, in order.
 
     A text of fewer words has one shingle of them all; a text without words has none.
     """
-    word, text = words(data, ends)
+    word, text = words(data, ends, in_word)
     if not len(word):
         return word, text
     count = np.bincount(text, minlength=len(ends))
