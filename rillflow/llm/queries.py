@@ -15,6 +15,7 @@ from rillflow.llm.page_language import page_languages
 from rillflow.llm.perplexity import judged
 from rillflow.llm.pseudonyms import with_pseudonyms
 from rillflow.llm.resampling import resampled
+from rillflow.llm.similarity_join import similar_documents
 from rillflow.tables import read_table
 
 
@@ -111,3 +112,8 @@ def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
 def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
     """The trie of all conversations' openings, with what sharing them would save."""
     return conversation_trie(read_table(spark, folder, "conversations"))
+
+
+def similar_document_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the component of those that share nine tenths of their shingles."""
+    return similar_documents(read_table(spark, folder, "documents"))

@@ -48,7 +48,7 @@ def words(data: np.ndarray, ends: np.ndarray, in_word: np.ndarray = IN_WORD) ->
     """
     inside = np.r_[False, in_word[data], False]
     edges = inside[1:] != inside[:-1]
-    cuts = ends[:-1][(ends[:-1] > 0) & (ends[:-1] < len(data))]
+    cuts = np.unique(ends[:-1][(ends[:-1] > 0) & (ends[:-1] < len(data))])  # empty texts end where others do
     joint = cuts[inside[cuts] & inside[cuts + 1]]  # where one text's word touches the next one's
     start = np.sort(np.r_[np.flatnonzero(edges & inside[1:]), joint])
     end = np.sort(np.r_[np.flatnonzero(edges & inside[:-1]), joint])
