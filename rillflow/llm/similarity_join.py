@@ -12,9 +12,9 @@ text would make too many.  All sets of a key are compared with its hub, the set
 most company.  What similar sets may the hub leave apart?  If x and y both differ from the
 hub, but in no shingle together, then both are closer to the hub than the bound allows
 for two sets apart, so the hub connects them.  All others share a shingle in which they
-differ from the hub, mostly a rare one.  They meet there, in as many of their first
-differences as the overlap that they must reach leaves over.  Where many sets differ from
-the hub in the same way, they have a hub of their own.
+differ from the hub.  With the rarest differences first, they meet in as many of them as
+the overlap that they must reach leaves over.  Where many sets differ from the hub in the
+same rare way, they have a hub of their own.
 
 Every link is verified on the full sets.  Equal sets are merged first.  Null and empty
 texts have an empty set and stay alone.
@@ -28,7 +28,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType
 
@@ -36,14 +36,15 @@ from rillflow.llm.joins import dealt_join
 from rillflow.llm.near_duplicates import connected
 from rillflow.llm.text import blocks, mixed, shingles
 from rillflow.operators.common import materialize
+from rillflow.session import new_work_dir
 
 SHINGLE_WORDS = 3
 IN_WORD = np.array([b not in b" \t\n\v\f\r" for b in range(256)])
 BAND_GROWTH = 1.4
 # Comparing a set costs as much as this many keys for each of its shingles.
 COMPARISON = 0.5
-# Sets that differ from a hub in one shingle are paired if one kind of them has at most this many.
-FEW = 16
+# Sets that share a difference from a hub are paired if at most this many of them are far from it.
+FEW = 32
 
 
 def band_tops() -> list[int]:
@@ -118,39 +119,38 @@ def packed_sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array([found.tobytes() for found in _sets(texts)], pa.binary())
 
 
-def against_hub(x: np.ndarray, hub: np.ndarray, percent: int) -> tuple[bool, int, np.ndarray, np.ndarray]:
-    """Whether a set is similar to its hub, in how many shingles they differ, and the first of these.
+def against_hub(x: np.ndarray, hub: np.ndarray, percent: int) -> tuple[bool, np.ndarray, int, int]:
+    """Whether a set is similar to its hub, the shingles in which they differ, and how many of these, in any
+    common order, are enough to meet every similar set that is far from the hub, and every one near it.
 
-    The first list is enough to meet every similar set that the hub isn't similar to,
-    the second, for sets that aren't similar to the hub, those that it is similar to.
+    Sets near the hub need not meet each other.
     """
-    new, missing = np.setdiff1d(x, hub, assume_unique=True), np.setdiff1d(hub, x, assume_unique=True)
-    both, differ = len(x) - len(new), len(new) + len(missing)
-    near = 100 * both >= percent * (len(x) + len(missing))
-    # What only one set has is rare and comes first.
-    order = np.r_[new, missing]
+    differences = np.setxor1d(x, hub, assume_unique=True)
+    differ = len(differences)
+    both = (len(x) + len(hub) - differ) // 2
+    near = 100 * both >= percent * (both + differ)
     # Twice the overlap of differences is more than this for a partner that is far from the hub.
     overlap = (differ + (len(hub) - len(x)) * (100 - percent) / (100 + percent)) / 2
     to_far = max(1, int(np.floor(overlap - 1e-9)) + 1)
     to_near = max(1, int(np.ceil(differ - len(x) * (100 - percent) / percent - 1e-9)))
-    return near, differ, order[:max(differ - to_far + 1, 0)], order[:0 if near else max(differ - to_near + 1, 0)]
+    return near, differences, max(differ - to_far + 1, 0), 0 if near else max(differ - to_near + 1, 0)
 
 
 def compared(x: str, hub: str, hub_id: str, percent: int) -> Column:
-    """near, size, differ, and keys under which a set meets far sets, and sets of the other kind."""
-    @F.arrow_udf("near boolean, size long, differ long, far array<long>, other array<long>")
+    """near, size, a key for each difference, and how many of them meet far and near sets."""
+    @F.arrow_udf("near boolean, size long, keys array<long>, to_far long, to_near long")
     def compare(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for columns in batches:
             rows = []
             for a, b, c in zip(*columns):
                 a, b = (np.frombuffer(v.as_py(), np.uint64) for v in (a, b))
-                near, differ, to_far, to_near = against_hub(a, b, percent)
+                near, differences, to_far, to_near = against_hub(a, b, percent)
                 salt = mixed(np.array([c.as_py()], np.int64).view(np.uint64))
-                keys = lambda found, kind: mixed(found + salt + np.uint64(kind)).view(np.int64)
-                rows.append((near, len(a), differ, keys(to_far[:0] if near else to_far, 1), keys(to_far if near else to_near, 2)))
-            kinds = (pa.bool_(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()))
+                keys = mixed(differences + salt).view(np.int64)
+                rows.append((near, len(a), keys if to_far or to_near else keys[:0], to_far, to_near))
+            kinds = (pa.bool_(), pa.int64(), pa.list_(pa.int64()), pa.int64(), pa.int64())
             yield pa.StructArray.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)],
-                                             ["near", "size", "differ", "far", "other"])
+                                             ["near", "size", "keys", "to_far", "to_near"])
     return compare(x, hub, hub_id)
 
 
@@ -166,13 +166,15 @@ def is_similar(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterat
         yield pa.array(out, pa.bool_())
 
 
-def _meeting(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that meet under a key and whose differences from there on may overlap enough."""
-    side = lambda rows, x: rows.select("key", F.col("member").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("size", "differ", "at")))
+def _meeting(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b), not both near the hub, that meet in a difference and may overlap enough from there on."""
+    columns = ("near", "differ", "size", "at", "to_far", "to_near")
+    side = lambda x, of: of.select("key", F.col("member").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in columns))
+    early = lambda x, y: F.col(f"at_{x}") < F.when(F.col(f"near_{y}"), F.col(f"to_near_{x}")).otherwise(F.col(f"to_far_{x}"))
     bound = (F.col("size_a") + F.col("size_b")) * (100 - percent) / (100 + percent) + 1e-6
     rest = F.least(F.col("differ_a") - F.col("at_a"), F.col("differ_b") - F.col("at_b"))
-    return (side(left, "a").join(side(right, "b"), "key")
-            .where((F.col("a") != F.col("b")) & (F.col("differ_a") + F.col("differ_b") - 2 * rest <= bound))
+    return (side("a", rows.where("NOT near")).join(side("b", rows), "key").where("near_b OR a < b")
+            .where(early("a", "b") & early("b", "a") & (F.col("differ_a") + F.col("differ_b") - 2 * rest <= bound))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
 
 
@@ -193,20 +195,22 @@ def _links(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                             .select("member", "company", "hub", compared("shingles", "of_hub", "hub", percent).alias("found"))
                             .select("member", "company", "hub", "found.*"))
         links.append(found.where("near").select(F.col("member").alias("a"), F.col("hub").alias("b")))
-        # Sets near the hub are connected by it, so only far ones look for partners.
-        far, other = (found.select("member", "company", "near", "size", "differ", F.posexplode(kind).alias("at", "key"))
-                      for kind in ("far", "other"))
-        far_keys = far.groupBy("key").agg(F.count("*").alias("n"), F.count("*").alias("fewer")).where("n > 1")
-        other_keys = (other.groupBy("key").agg(F.count("*").alias("n"), F.count_if("near").alias("fewer"))
-                      .withColumn("fewer", F.least("fewer", F.col("n") - F.col("fewer"))).where("fewer > 0"))
-        crowded = []
-        for rows, keys in ((far, materialize(far_keys)), (other, materialize(other_keys))):
-            met = materialize(dealt_join(rows, keys, ["key"], "n"))
-            few = met.where(F.col("fewer") <= FEW)
-            pairs.append(_meeting(few.where("near"), few.where("NOT near"), percent) if rows is other
-                         else _meeting(few, few, percent))
-            crowded.append(met.where(F.col("fewer") > FEW).select("key", "member", "company"))
-        groups = materialize(crowded[0].unionByName(crowded[1]))
+        differences = found.select("member", "company", "hub", "near", "size", F.size("keys").alias("differ"),
+                                   "to_far", "to_near", F.explode("keys").alias("key"))
+        shared = materialize(differences.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
+        met = dealt_join(differences, shared, ["key"], "n")
+        # Differences of one set alone come first and meet nobody.
+        spoke = Window.partitionBy("member", "hub")
+        at = F.col("differ") - F.count("*").over(spoke) + F.row_number().over(spoke.orderBy("n", "key")) - 1
+        early = materialize(met.withColumn("at", at).where(F.col("at") < F.greatest("to_far", "to_near")).drop("n"))
+        far = materialize(early.groupBy("key").agg(F.count("*").alias("n"), F.count_if(~F.col("near")).alias("n_far"))
+                          .where("n > 1 AND n_far > 0"))
+        placed = materialize(dealt_join(early, far, ["key"], "n"))
+        pairs.append(_meeting(placed.where(F.col("n_far") <= FEW), percent))
+        # A reread table, unlike a checkpoint, carries no constraints of all earlier rounds into the next plan.
+        path = new_work_dir(groups.sparkSession, "groups")
+        placed.where(F.col("n_far") > FEW).select("key", "member", "company").write.parquet(path)
+        groups = groups.sparkSession.read.parquet(path)
     if not links:
         return groups.selectExpr("member AS a", "member AS b")
     pairs = materialize(reduce(DataFrame.unionByName, pairs).distinct())
