@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillflow.functions import json as J
+from rillflow.functions import time as TM
 from rillflow.operators.common import materialize
 from rillflow.operators.rules import passes_filters
 
@@ -316,22 +317,67 @@ def with_coerced_measure(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("measure", J.coerced_measure(v))
 
 
-def file_metric_rows(pairs: DataFrame, time_key: str, extra_keys: tuple[str, ...] = ()) -> DataFrame:
-    """Counter and Gauge rows per ``(time_key, metrics_name, dimension)``.
+def _file_measures(pairs: DataFrame) -> DataFrame:
+    """Pairs with ``dimension`` and ``measure``, without those that their metric doesn't count.
 
     The dimension is the field's text or ``_ALL_``; a missing field drops the
-    event.  Gauges count only events with a measure.  Histograms give no row.
+    event.  Only counters count events without a measure.
     """
     dim = F.when(F.col("dimension_field").isNull(), F.lit(ALL_DIMENSION)).otherwise(
         J.dimension_text(J.member(F.col("payload_obj"), F.col("dimension_field"))))
-    p = with_coerced_measure(pairs).withColumn("dimension", dim).where(
-        F.col("dimension").isNotNull() & F.col("metrics_type").isin("Counter", "Gauge"))
-    p = p.where((F.col("metrics_type") == "Counter") | F.col("measure").isNotNull())
+    p = with_coerced_measure(pairs).withColumn("dimension", dim).where(F.col("dimension").isNotNull())
+    return p.where((F.col("metrics_type") == "Counter") | F.col("measure").isNotNull())
+
+
+def _file_value() -> Column:
+    """The value of a counter or gauge from its aggregates."""
+    func = F.when(F.col("metrics_type") == "Counter", F.lit("count")).otherwise(F.col("aggregation_func"))
+    return choose_aggregate(func, F.col("vcount"), F.col("_sum"), F.col("_min"), F.col("_max"))
+
+
+def file_metric_rows(pairs: DataFrame, time_key: str, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """Counter and Gauge rows per ``(time_key, metrics_name, dimension)``.  Histograms give no row."""
+    p = _file_measures(pairs).where(F.col("metrics_type").isin("Counter", "Gauge"))
     keys = [time_key, *extra_keys, "metrics_name", "dimension"]
     agg = p.groupBy(*keys, "metrics_type", "aggregation_func").agg(
         F.count(F.lit(1)).alias("vcount"), F.sum("measure").alias("_sum"),
         F.min("measure").alias("_min"), F.max("measure").alias("_max"))
-    func = F.when(F.col("metrics_type") == "Counter", F.lit("count")).otherwise(
-        F.col("aggregation_func"))
-    value = choose_aggregate(func, F.col("vcount"), F.col("_sum"), F.col("_min"), F.col("_max"))
-    return agg.select(*keys, value.alias("value"), "vcount")
+    return agg.select(*keys, _file_value().alias("value"), "vcount")
+
+
+# File-configured metrics in windows that batches add to.
+
+WINDOW_KEY = ["window_start", "window_end", "metrics_name", "metrics_type", "dimension"]
+
+
+def window_parts(pairs: DataFrame) -> DataFrame:
+    """What a batch adds to each window: one row per metric and, for histograms, measured value.
+
+    A window is as long as the metric's rule set says.  Events without a time and
+    rule sets without a length have none.
+    """
+    p = _file_measures(pairs.where(F.col("event_ts").isNotNull() & (F.col("window_seconds") > 0)))
+    start = TM.floor_seconds(F.col("event_ts"), F.col("window_seconds"))
+    p = p.withColumn("window_start", start).select(
+        "*", (F.col("window_start") + F.make_dt_interval(secs=F.col("window_seconds"))).alias("window_end"),
+        F.when(F.col("metrics_type") == "Histogram", F.col("measure")).alias("value"))
+    return p.groupBy(*WINDOW_KEY, "aggregation_func", "value").agg(
+        F.count(F.lit(1)).alias("vcount"), F.sum("measure").alias("_sum"),
+        F.min("measure").alias("_min"), F.max("measure").alias("_max"))
+
+
+def merge_window_parts(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Counts and sums add up, extremes are kept; the parts of a window merge in any order."""
+    rows = batch if stored is None else stored.unionByName(batch)
+    return rows.groupBy(*WINDOW_KEY, "aggregation_func", "value").agg(
+        F.sum("vcount").alias("vcount"), F.sum("_sum").alias("_sum"), F.min("_min").alias("_min"), F.max("_max").alias("_max"))
+
+
+def window_rows(parts: DataFrame) -> DataFrame:
+    """Counters, gauges and histograms with exact percentiles from merged parts."""
+    is_histogram = F.col("metrics_type") == "Histogram"
+    values = parts.where(~is_histogram).select(*WINDOW_KEY, _file_value().alias("value"), "vcount")
+    counts = parts.where(is_histogram).groupBy(*WINDOW_KEY, "value").agg(F.sum("vcount").alias("cnt"))
+    histograms = histograms_from_counts(counts, WINDOW_KEY)
+    measures = [c for c in histograms.columns if c not in (*WINDOW_KEY, "vcount")]
+    return values.unionByName(histograms, allowMissingColumns=True).select(*WINDOW_KEY, "value", "vcount", *measures)

@@ -246,7 +246,7 @@ def run_decoded_batch(spark: SparkSession, decoded: DataFrame, rules: DataFrame,
                               M.histogram_value_counts(pairs), M.merge_value_counts, "event_time")
         rejects = decoded.where(F.col("error").isNotNull()).select(
             "topic", "msg_partition", "msg_offset", "line_no", "error")
-        ST.merge_batch(spark, f"{store_root}/rejects", batch_id, rejects, ST.own_rows)
+        ST.append_batch(spark, f"{store_root}/rejects", batch_id, rejects)
         counts = decoded.agg(F.count(F.lit(1)).alias("messages"),
                              F.count_if(F.col("error").isNull()).alias("decoded")).first()
         report = {"batch_id": batch_id, "messages": counts["messages"],
@@ -262,7 +262,7 @@ def read_rejects(spark: SparkSession, store_root: str) -> DataFrame:
     """Rejected messages of every batch merged into a store."""
     from rillflow.sinks import store as ST
 
-    return ST.appended(spark, f"{store_root}/rejects")
+    return ST.current(spark, f"{store_root}/rejects")
 
 
 STORE_COLUMNS = [*M.METRIC_KEY, "value", "vcount", "create_time", "update_time"]
@@ -271,14 +271,14 @@ STORE_COLUMNS = [*M.METRIC_KEY, "value", "vcount", "create_time", "update_time"]
 def read_metric_store(spark: SparkSession, store_root: str) -> DataFrame:
     from rillflow.sinks import store as ST
 
-    cur = ST.current_by_day(spark, f"{store_root}/metrics")
+    cur = ST.current(spark, f"{store_root}/metrics")
     return cur.select(*STORE_COLUMNS)
 
 
 def read_histogram_store(spark: SparkSession, store_root: str) -> DataFrame:
     from rillflow.sinks import store as ST
 
-    counts = ST.current_by_day(spark, f"{store_root}/histogram_counts")
+    counts = ST.current(spark, f"{store_root}/histogram_counts")
     return M.histograms_from_counts(counts, M.METRIC_KEY)
 
 
@@ -340,7 +340,7 @@ def metric_store_replay_check(spark: SparkSession, folder: str) -> DataFrame:
         rows = M.store_rows(pairs.where(F.col("batch_day") == F.lit(days[batch_id])))
         ST.merge_batch_by_day(spark, f"{work}/metrics", batch_id, ST.stamp_times(rows, F.current_timestamp()),
                               M.merge_metrics, "event_time")
-        return ST.current_by_day(spark, f"{work}/metrics")
+        return ST.current(spark, f"{work}/metrics")
 
     counted = pairs.where("metrics_type = 'Counter'").unionByName(
         M.with_strict_measure(pairs.where("metrics_type = 'Gauge'")), allowMissingColumns=True)

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rillflow.plans import metrics as PM
+from rillflow.plans import streams
 from tests.test_event_metrics_brute_force import Invalid, is_num, loads, text_of
 
 NUMBER_TEXT = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?")
@@ -126,14 +127,14 @@ def _aggregate(groups):
     return out
 
 
-def _file_groups(model, time_key):
+def _file_groups(model, time_key, histograms=False):
     groups = {}
     for k, (arrival, ts, ev) in model["events"].items():
         for s in model["sets"]:
             if s["name"] != ev["name"]:
                 continue
             for m in metrics_of(s):
-                if m["type"] == "Histogram":
+                if (m["type"] == "Histogram") != histograms:
                     continue
                 dim = "_ALL_" if m["dim"] is None else ev["data"].get(m["dim"])
                 if dim is None:
@@ -147,7 +148,7 @@ def _file_groups(model, time_key):
                     v = lenient(ev["data"].get(m["field"]))
                     if v is not None:
                         groups.setdefault((t, m["name"], text_of(dim)), (m["func"], []))[1].append(v)
-    return _aggregate(groups)
+    return groups if histograms else _aggregate(groups)
 
 
 def _close(got, want):
@@ -167,13 +168,30 @@ def test_per_batch_file_metrics(spark, folder, model):
     _close(got, want)
 
 
+def window(arrival, ts, m):
+    if ts is None:
+        return None
+    w = m["window"] * 1000
+    return dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=(ts // w) * w)
+
+
 def test_rule_window_metrics(spark, folder, model):
-    def window(arrival, ts, m):
-        if ts is None:
-            return None
-        w = m["window"] * 1000
-        return dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=(ts // w) * w)
     want = _file_groups(model, window)
     got = {(r.window_start, r.metrics_name, r.dimension): (r.value, r.vcount)
            for r in PM.rule_window_metrics(spark, folder).collect()}
     _close(got, want)
+
+
+def test_rule_window_stream(spark, folder, model):
+    rows = streams.rule_window_stream(spark, folder).collect()
+    _close({(r.window_start, r.metrics_name, r.dimension): (r.value, r.vcount)
+            for r in rows if r.metrics_type != "Histogram"}, _file_groups(model, window))
+    got = {(r.window_start, r.metrics_name, r.dimension): r for r in rows if r.metrics_type == "Histogram"}
+    want = _file_groups(model, window, histograms=True)
+    assert set(got) == set(want) and want
+    for key, (_, values) in want.items():
+        r, values = got[key], sorted(values)
+        at = [values[math.floor((len(values) - 1) * x + 0.5)] for x in (0.5, 0.75, 0.95, 0.99, 0.999)]
+        assert (r.value, r.vcount, r.vmin, r.vmax, [r.p50, r.p75, r.p95, r.p99, r.p999]) == (
+            None, len(values), values[0], values[-1], at)
+        assert r.vsum == pytest.approx(math.fsum(values)) and r.vmean == pytest.approx(math.fsum(values) / len(values))
