@@ -35,7 +35,7 @@ from pyspark.sql.types import BinaryType, BooleanType
 from rillflow.llm.joins import dealt_join
 from rillflow.llm.near_duplicates import connected
 from rillflow.llm.text import blocks, mixed, shingles
-from rillflow.operators.common import materialize
+from rillflow.operators.common import held, materialize
 from rillflow.session import new_work_dir
 
 SHINGLE_WORDS = 3
@@ -193,14 +193,15 @@ def _links(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         of_hub = sets.select(F.col("member").alias("hub"), F.col("shingles").alias("of_hub"))
         found = materialize(dealt_join(spokes, of_hub, ["hub"]).join(sets, "member")
                             .select("member", "company", "hub", compared("shingles", "of_hub", "hub", percent).alias("found"))
-                            .select("member", "company", "hub", "found.*"))
+                            .select("member", "company", "hub", "found.*").withColumn("spoke", F.monotonically_increasing_id()))
         links.append(found.where("near").select(F.col("member").alias("a"), F.col("hub").alias("b")))
-        differences = found.select("member", "company", "hub", "near", "size", F.size("keys").alias("differ"),
-                                   "to_far", "to_near", F.explode("keys").alias("key"))
+        # Most differences are one set's alone: only their keys are shuffled.
+        differences = found.select("spoke", F.explode("keys").alias("key"))
         shared = materialize(differences.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
-        met = dealt_join(differences, shared, ["key"], "n")
+        met = dealt_join(differences, shared, ["key"], "n").join(
+            found.select("spoke", "member", "company", "near", "size", F.size("keys").alias("differ"), "to_far", "to_near"), "spoke")
         # Differences of one set alone come first and meet nobody.
-        spoke = Window.partitionBy("member", "hub")
+        spoke = Window.partitionBy("spoke")
         at = F.col("differ") - F.count("*").over(spoke) + F.row_number().over(spoke.orderBy("n", "key")) - 1
         early = materialize(met.withColumn("at", at).where(F.col("at") < F.greatest("to_far", "to_near")).drop("n"))
         far = materialize(early.groupBy("key").agg(F.count("*").alias("n"), F.count_if(~F.col("near")).alias("n_far"))
@@ -236,9 +237,10 @@ def similar_documents(docs: DataFrame, percent: int = 90) -> DataFrame:
     shared = materialize(dealt_join(keys, crowded, ["key"], "n"))
     company = materialize(shared.groupBy("member").agg(F.sum("n").alias("company")))
     groups = materialize(shared.select("key", "member").join(company, "member"))
-    needed = members.join(company, "member", "left_semi").select("member", "digest", F.col("first").alias("doc_id"))
-    packed = materialize(docs.select("doc_id", "text").join(needed, "doc_id")
-                         .select("member", "digest", packed_sets("text").alias("shingles"))
+    needed = held(members.join(company, "member", "left_semi").select("member", "digest", F.col("first").alias("doc_id")))
+    # Written first, as Spark would otherwise build the sets of all documents before the join.
+    texts = materialize(docs.select("doc_id", "text").join(needed, "doc_id").select("member", "digest", "text"))
+    packed = materialize(texts.select("member", "digest", packed_sets("text").alias("shingles"))
                          .where(F.unhex(F.md5("shingles")) == F.col("digest"))  # another text may have the same id
                          .dropDuplicates(["member"]).select("member", "shingles"))
     roots = connected(_links(groups, packed, percent)).withColumnRenamed("node", "member")
