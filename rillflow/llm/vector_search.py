@@ -14,7 +14,7 @@ held by the driver and sent to the tasks, which return ``k`` rows a query.
 
 Vectors that are null or hold null or non-finite components take no part, and
 shorter vectors count as filled up with zeros.  A repeated id counts once, with
-its greatest vector.  Scores are exact while they stay under 2^53.
+its greatest vector.  Scores are exact as long as they fit a 64-bit integer.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 QUERY_BLOCK = 8192
 VECTOR_BLOCK = 2048
 LEADING_SHARE = 4
+NO_SCORE = np.iinfo(np.int64).min
 
 
 def usable_vectors(table: DataFrame, scale: int) -> DataFrame:
@@ -68,6 +69,22 @@ def rotation(vectors: DataFrame, width: int) -> np.ndarray:
     return np.linalg.eigh(gram.reshape(width, width))[1][:, ::-1]
 
 
+def products(queries: np.ndarray, vectors: np.ndarray, most: float) -> np.ndarray:
+    """Integer inner products of whole-numbered vectors, none larger than ``most``."""
+    if most < 1 << 52:  # floating point is exact here, and faster
+        return (queries @ vectors.T).astype(np.int64)
+    return queries.astype(np.int64) @ vectors.astype(np.int64).T
+
+
+def largest(scores: np.ndarray, k: int) -> np.ndarray:
+    """Columns of each row's ``k`` largest scores; among equal ones the earlier columns."""
+    k = min(k, scores.shape[1])
+    last = np.partition(scores, -k, axis=1)[:, -k][:, None]
+    above, equal = scores > last, scores == last
+    room = k - above.sum(axis=1, keepdims=True)
+    return np.nonzero(above | equal & (np.cumsum(equal, axis=1) <= room))[1].reshape(-1, k)
+
+
 class BestMatches:
     """The ``k`` best vectors of each query among those offered so far."""
 
@@ -77,7 +94,7 @@ class BestMatches:
         turned = queries @ turn
         self.head, self.rest = turned[:, :self.lead], np.linalg.norm(turned[:, self.lead:], axis=1)
         self.length = np.linalg.norm(queries, axis=1)
-        self.score = np.full((len(ids), k), -np.inf)
+        self.score = np.full((len(ids), k), NO_SCORE)
         self.match = np.full((len(ids), k), np.iinfo(np.int64).max)
 
     def reachable(self, length: float) -> bool:
@@ -88,27 +105,26 @@ class BestMatches:
         turned = vectors @ self.turn
         bound = self.head @ turned[:, :self.lead].T
         bound += np.outer(self.rest, np.linalg.norm(turned[:, self.lead:], axis=1))
-        slack = 1e-6 + 1e-9 * self.length * np.linalg.norm(vectors, axis=1).max(initial=0)
+        length = np.linalg.norm(vectors, axis=1).max(initial=0)
+        slack = 1e-6 + 1e-9 * self.length * length
         live = bound >= (self.score[:, -1] - slack)[:, None]
         q, v = np.flatnonzero(live.any(axis=1)), np.flatnonzero(live.any(axis=0))
         if not len(q) or not len(v):
             return
         v = v[np.argsort(ids[v])]
-        scores = self.queries[q] @ vectors[v].T
-        scores[self.ids[q][:, None] == ids[v][None, :]] = -np.inf
-        # Among equal scores the smaller id, here the earlier column, comes first.
-        taken = np.argpartition(-(scores * len(v) - np.arange(len(v))), min(self.k, len(v)) - 1,
-                                axis=1)[:, :self.k]
+        scores = products(self.queries[q], vectors[v], self.length[q].max() * length)
+        scores[self.ids[q][:, None] == ids[v][None, :]] = NO_SCORE
+        taken = largest(scores, self.k)  # vectors are in the order of their ids
         score = np.hstack([self.score[q], np.take_along_axis(scores, taken, axis=1)])
         match = np.hstack([self.match[q], ids[v][taken]])
-        order = np.lexsort((match, -score), axis=1)[:, :self.k]
+        order = np.lexsort((match, ~score), axis=1)[:, :self.k]
         self.score[q] = np.take_along_axis(score, order, axis=1)
         self.match[q] = np.take_along_axis(match, order, axis=1)
 
     def rows(self) -> pd.DataFrame:
-        found = np.isfinite(self.score)
+        found = self.score > NO_SCORE
         return pd.DataFrame({"query_id": np.repeat(self.ids, found.sum(axis=1)),
-                             "vec_id": self.match[found], "score": self.score[found].astype(np.int64)})
+                             "vec_id": self.match[found], "score": self.score[found]})
 
 
 def top_products(table: DataFrame, is_query: Column, k: int = 5, scale: int = 256) -> DataFrame:

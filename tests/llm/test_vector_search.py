@@ -37,3 +37,13 @@ def test_few_and_no_rows(spark):
     few = spark.createDataFrame([(0, [1.0]), (1, [0.5])], schema)
     assert [tuple(r) for r in vector_search.top_products(few, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 32768)]
     assert vector_search.top_products(few.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_ties_and_neighbours_of_very_large_scores(spark):
+    vectors = [[2.0 ** 17, 2.0 ** 17]] * 60 + [[2.0 ** 22, 1 / 256], [2.0 ** 22, 2 / 256], [2.0 ** 22, 0.0]]
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    whole = [[int(256 * x) for x in v] for v in vectors]
+    for query in (0, 61):
+        scores = [(-sum(a * b for a, b in zip(whole[query], v)), i) for i, v in enumerate(whole) if i != query]
+        found = vector_search.top_products(table.coalesce(1), F.col("vec_id") == query, k=8).orderBy("rank").collect()
+        assert [(-r.score, r.vec_id) for r in found] == sorted(scores)[:8]
