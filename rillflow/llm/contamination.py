@@ -7,11 +7,12 @@ hits of any benchmark q-gram in sliding windows; in the windows left, count hits
 for each passage in overlapping bands of diagonals; align the passages left
 within their band.
 
-Case and punctuation don't matter: letters are lowered and all other
-characters but digits count as spaces.  Passages longer than ``WINDOW``
+Case, punctuation and spacing don't matter: letters are lowered, and any run of
+other characters but digits counts as one space.  Passages longer than ``WINDOW``
 characters are sought in overlapping windows, so a document that holds a part of
-that length is found.  Passages of under ``LEAST_CHARS`` characters are left
-out, as chance would match them.  Null texts match nothing.
+that length is found.  Passages of under ``LEAST_CHARS`` characters have too few
+q-grams for edits and are sought exactly, as whole words.  Texts that are null or
+hold no letter or digit match nothing.  Repeated rows count once.
 
 The benchmark is taken in blocks of about ``BLOCK_CHARS`` characters; the
 driver holds and sends one block at a time.
@@ -22,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import reduce
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -40,13 +42,18 @@ LEAST_CHARS = 30
 BLOCK_CHARS = 2_000_000
 TABLE_BITS = 22
 
+BETWEEN_WORDS = r"[\x00-/:-@\[-`{-\x7F]+"
 LOWERED = np.where(IN_WORD, np.arange(256), 32).astype(np.uint8)
 
 
 def plain(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Bytes and end offsets of lowered texts with spaces for punctuation, block by block."""
+    """Bytes and end offsets of lowered texts with one space between words, block by block."""
     for data, ends, _ in blocks(pc.utf8_lower(texts.cast(pa.large_string()).fill_null(""))):
-        yield LOWERED[data], ends
+        data = LOWERED[data]
+        kept = np.ones(len(data), bool)
+        kept[1:] = (data[1:] != 32) | (data[:-1] != 32)
+        kept[ends[ends < len(data)]] = True  # the next text's first
+        yield data[kept], np.r_[0, np.cumsum(kept)][ends]
 
 
 def grams(data: np.ndarray) -> np.ndarray:
@@ -149,20 +156,40 @@ class PassageIndex:
         return out
 
 
+class WholeWords:
+    """Short passages, found where they stand as whole words."""
+
+    def __init__(self, passages: dict[int, str]):
+        self.found = ahocorasick.Automaton()
+        for place, passage in passages.items():
+            key = f" {passage} "
+            self.found.add_word(key, [*self.found.get(key, []), place])
+        self.found.make_automaton()
+
+    def matches(self, data: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(text, passage, end, 0) of each occurrence."""
+        for text, (a, b) in enumerate(zip([0, *ends], ends) if len(self.found) else []):
+            words = data[a:b].tobytes().decode()
+            for last, places in self.found.iter(f" {words} "):
+                end = len(words[:last - 1].encode())
+                yield from ((text, place, end, 0) for place in places)
+
+
 def benchmark_passages(benchmark: DataFrame) -> DataFrame:
     """item_id and the windows that its text is sought in."""
+    benchmark = benchmark.select("item_id", F.trim(F.regexp_replace("text", BETWEEN_WORDS, " ")).alias("text"))
     size = F.length("text")
     starts = F.when(size <= WINDOW, F.array(F.lit(1))).otherwise(F.array_union(
         F.sequence(F.lit(1), size - WINDOW + 1, F.lit(STRIDE)), F.array(size - WINDOW + 1)))
-    return (benchmark.where(size >= LEAST_CHARS).select("item_id", "text", F.explode(starts).alias("start"))
+    return (benchmark.where(size > 0).select("item_id", "text", F.explode(starts).alias("start"))
             .select("item_id", F.expr(f"substring(text, start, {WINDOW})").alias("passage")).distinct())
 
 
 def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id, end, edits: the closest occurrence of each benchmark item in each document.
 
-    ``benchmark`` holds item_id and text.  ``end`` is the byte of the document's
-    lowered text where the passage ends.
+    ``benchmark`` holds item_id and text.  ``end`` is the byte where the passage
+    ends in the document's lowered text with one space between words.
     """
     passages = benchmark_passages(benchmark)
     n_blocks = max(1, -(-(passages.agg(F.sum(F.length("passage"))).first()[0] or 0) // BLOCK_CHARS))
@@ -172,17 +199,21 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     def search(block: pd.DataFrame) -> DataFrame:
         texts = [data[a:b] for data, ends in plain(pa.array(block.passage, pa.string()))
                  for a, b in zip([0, *ends], ends)]
-        sent = spark.sparkContext.broadcast(PassageIndex(texts) if texts else None)
+        long = [i for i, passage in enumerate(block.passage) if len(passage) >= LEAST_CHARS]
+        short = {i: text.tobytes().decode() for i, text in enumerate(texts) if len(block.passage[i]) < LEAST_CHARS}
+        sent = spark.sparkContext.broadcast((PassageIndex([texts[i] for i in long]) if long else None, WholeWords(short)))
 
         @F.arrow_udf("array<struct<passage: int, end: int, edits: int>>")
         def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             kind = pa.list_(pa.struct([("passage", pa.int32()), ("end", pa.int32()), ("edits", pa.int32())]))
-            index = sent.value
+            index, whole_words = sent.value
             for batch in batches:
                 out: list[list] = []
                 for data, ends in plain(batch):
                     found: list[list] = [[] for _ in ends]
                     for text, passage, end, edits in index.matches(data, ends) if index else []:
+                        found[text].append({"passage": long[passage], "end": end, "edits": edits})
+                    for text, passage, end, edits in whole_words.matches(data, ends):
                         found[text].append({"passage": passage, "end": end, "edits": edits})
                     out += found
                 yield pa.array(out, kind)

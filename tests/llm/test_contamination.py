@@ -1,6 +1,7 @@
 """Leaked passages against a full alignment of every passage with every text."""
 
 import random
+import re
 
 import numpy as np
 
@@ -9,7 +10,7 @@ from rillflow.llm import contamination as c
 
 def edits(passage: str, text: str) -> int:
     """Fewest edits that turn the passage into some part of the text."""
-    low = lambda s: "".join(x if x.isalnum() else " " for x in s.lower())
+    low = lambda s: re.sub(" +", " ", "".join(x if x.isalnum() else " " for x in s.lower()))
     p, t = low(passage), low(text)
     row = np.zeros(len(t) + 1, int)
     at = np.arange(len(t) + 1)
@@ -71,3 +72,15 @@ def test_part_between_two_windows(spark):
     docs = spark.createDataFrame([(1, prose(20) + long[100:500] + prose(20)), (2, prose(90))], "doc_id long, text string")
     benchmark = spark.createDataFrame([("a", long)], "item_id string, text string")
     assert [r.doc_id for r in c.leaked_passages(docs, benchmark).collect()] == [1]
+
+
+def test_other_spacing_and_short_items(spark):
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(60)]
+    item = " ".join(words[:30])
+    texts = ["  ".join(words), ", ".join(words), "\n\n".join(words[:30]), "Été: who -- RAN?", "who rang", "so who ran", "who ranéx", "", None]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame([("a", item), ("b", "Who ran?"), ("c", "who  ran"), ("d", "?!"), ("e", None)],
+                                      "item_id string, text string")
+    found = {(r.doc_id, r.item_id, r.end, r.edits) for r in c.leaked_passages(docs, benchmark).collect()}
+    assert found == {(i, "a", len(item), 0) for i in (0, 1, 2)} | {(3, x, 13, 0) for x in "bc"} | {(5, x, 10, 0) for x in "bc"}
