@@ -16,6 +16,7 @@ from rillflow.llm.contamination import leaked_passages
 from rillflow.llm.near_duplicates import near_duplicate_classes
 from rillflow.llm.queries import tokenizer_file
 from rillflow.llm.secret_scan import redacted
+from rillflow.operators.common import materialize
 from rillflow.session import new_work_dir
 from rillflow.tables import read_table
 
@@ -27,11 +28,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each class; rows without an id stay as they are."""
-    with_id = docs.where("doc_id IS NOT NULL")
-    copies = near_duplicate_classes(with_id).where("doc_id != class_id").select("doc_id")
-    return (with_id.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(docs.columns)
-            .unionByName(docs.where("doc_id IS NULL")))
+    """The document with the smallest id of each class.
+
+    Rows stay as they are if they have no id or one that names different texts.
+    """
+    digest = F.md5(F.coalesce("text", F.lit("")))
+    unclear = materialize(docs.groupBy("doc_id").agg(F.min(digest).alias("low"), F.max(digest).alias("high"))
+                          .where("low != high AND doc_id IS NOT NULL").select("doc_id"))
+    clear = docs.where("doc_id IS NOT NULL").join(unclear, "doc_id", "left_anti")
+    copies = near_duplicate_classes(clear).where("doc_id != class_id").select("doc_id")
+    return (clear.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(docs.columns)
+            .unionByName(docs.where("doc_id IS NULL"))
+            .unionByName(docs.join(unclear, "doc_id", "left_semi").select(docs.columns)))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
