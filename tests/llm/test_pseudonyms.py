@@ -43,9 +43,38 @@ def test_formats_and_links(spark):
 
 
 def test_one_to_one(spark):
-    days = [str(dt.date(1990, 1, 1) + dt.timedelta(i)) for i in range(3000)]
-    found, _ = replaced(spark, days)
-    assert len(set(found)) == len(days)
+    """Every date of some years in every format, read day first where that is possible."""
+    days = [dt.date(1999, 1, 1) + dt.timedelta(i) for i in range(900)]
+    values = sorted({d.strftime(f) for d in days for f in ("%Y-%m-%d", "%d.%m.%Y", "%d/%m/%Y", "%m/%d/%Y")})
+    found, counts = replaced(spark, values)
+    assert len(set(found)) == len(values) and sum(counts) > len(values) - 5
+    back, _ = replaced(spark, found, undo=True)
+    assert back == values
+
+
+def test_one_number_in_several_notations(spark):
+    found, _ = replaced(spark, ["+49 151 12345678", "+4915112345678", "+49 (151) 1234-5678", "DE89370400440532013000",
+                                "DE89 3704 0044 0532 0130 00"])
+    digits = [re.sub("[^0-9]", "", x) for x in found]
+    assert digits[0] == digits[1] == digits[2] != "4915112345678" and digits[0].startswith("49")
+    assert digits[3] == digits[4] != "89370400440532013000"
+
+
+def test_accounts_and_national_numbers(spark):
+    values = ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "FR1420041010050500013M02606", "(212) 555-0143",
+              "212-555-0143", "212.555.0143", "123-45-6789", "899-99-9999", "001-01-0001"]
+    found, counts = replaced(spark, [f"see {v}, and" for v in values])
+    assert counts == [1] * len(values)
+    new = [x[4:-5] for x in found]
+    assert [re.sub(r"\d", "9", x) for x in new] == [re.sub(r"\d", "9", x) for x in values]
+    for account in (x.replace(" ", "") for x in new[:3]):
+        assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+    assert len({re.sub("[^0-9]", "", x) for x in new[3:6]}) == 1
+    assert all(re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", x) for x in new[6:])
+    back, _ = replaced(spark, found, undo=True)
+    assert back == [f"see {v}, and" for v in values]
+    unassigned = ["000-12-3456", "666-12-3456", "900-12-3456", "123-00-4567", "DE88370400440532013000", "1-212-555-01"]
+    assert replaced(spark, unassigned)[0] == unassigned
 
 
 def test_other_text_stays(spark):
