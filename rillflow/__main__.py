@@ -14,7 +14,7 @@ import importlib
 
 from rillflow.session import build_session
 
-PLAN_MODULES = ["metrics", "changes", "warehouse", "sync", "analytics", "streams"]
+PLAN_MODULES = ["metrics", "changes", "warehouse", "sync", "analytics", "streams", "catalog", "gate"]
 
 
 def find(name: str):

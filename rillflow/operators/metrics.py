@@ -21,6 +21,8 @@ from rillflow.operators.rules import passes_filters
 
 METRIC_KEY = ["event_time", "sender", "metrics_name", "dimension"]
 
+SKETCH_SIZE = 1600
+
 # Percentiles of the histogram store: output column and fraction.
 PERCENTILES = [("p50", "0.5"), ("p75", "0.75"), ("p95", "0.95"), ("p99", "0.99"),
                ("p999", "0.999")]
@@ -303,6 +305,34 @@ def merge_value_counts(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     return rows.groupBy(*METRIC_KEY, "value").agg(F.sum("cnt").alias("cnt"))
 
 
+def histogram_sketches(pairs: DataFrame) -> DataFrame:
+    """Sketch form of the histogram store: exact totals and a mergeable quantile sketch per key."""
+    h = _keyed(with_strict_measure(pairs.where(F.col("metrics_type") == "Histogram")))
+    return h.groupBy(*METRIC_KEY).agg(
+        F.count(F.lit(1)).alias("vcount"), F.sum("measure").alias("vsum"), F.min("measure").alias("vmin"),
+        F.max("measure").alias("vmax"), F.kll_sketch_agg_double("measure", SKETCH_SIZE).alias("sketch"))
+
+
+def merge_sketches(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Sketch merge: totals add, extremes are kept, sketches become one of the same size.
+
+    However many are merged, ranks are off by about 0.2% of all measures
+    (``SKETCH_SIZE``); up to that many measures are kept as they are.
+    """
+    rows = batch if stored is None else stored.unionByName(batch)
+    return rows.groupBy(*METRIC_KEY).agg(
+        F.sum("vcount").alias("vcount"), F.sum("vsum").alias("vsum"), F.min("vmin").alias("vmin"),
+        F.max("vmax").alias("vmax"), F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"))
+
+
+def histograms_from_sketches(rows: DataFrame) -> DataFrame:
+    """Histogram rows with the percentiles of their sketches."""
+    ranks = F.array(*[F.lit(float(fraction)) for _, fraction in PERCENTILES])
+    found = rows.withColumn("_p", F.kll_sketch_get_quantile_double("sketch", ranks))
+    return found.select(*METRIC_KEY, "vcount", "vsum", (F.col("vsum") / F.col("vcount")).alias("vmean"), "vmin", "vmax",
+                        *[F.col("_p")[i].alias(name) for i, (name, _) in enumerate(PERCENTILES)])
+
+
 # File-configured metrics: rule sets matched by event name only.
 
 def route_by_name(events: DataFrame, file_rules: DataFrame) -> DataFrame:

@@ -114,7 +114,8 @@ def chain_history(snapshot: DataFrame | None, landing: DataFrame, compared: list
     Versions are the snapshot row, then the latest row of each run by ``order``,
     in order of load time; a version equal to the previous one in the
     ``compared`` columns merges into it.  A key has at most one version per run,
-    so the windows below hold a bounded number of rows per key.
+    so the windows below hold a bounded number of rows per key.  ``data_date``
+    names the run that brought a version, '' for the snapshot.
     """
     versions = _latest(landing, ["dw_key", "data_date"], order).withColumnRenamed("data_date", "_run")
     if snapshot is not None:
@@ -126,7 +127,7 @@ def chain_history(snapshot: DataFrame | None, landing: DataFrame, compared: list
         same = same & F.lag(c).over(w).eqNullSafe(F.col(c))
     changed = versions.withColumn("_same", same).where(~F.col("_same"))
     columns = [c for c in landing.columns if c not in ("dw_updated_at", "data_date")]
-    return changed.select(*columns, F.col("dw_updated_at").alias("valid_from"),
+    return changed.select(*columns, F.col("_run").alias("data_date"), F.col("dw_updated_at").alias("valid_from"),
                           F.lead("dw_updated_at").over(w).alias("valid_to")).withColumn(
         "is_current", F.col("valid_to").isNull())
 

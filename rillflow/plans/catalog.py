@@ -67,10 +67,12 @@ def skip_reason(row: Row, connections: Connections) -> str | None:
     return None
 
 
-def load_table(spark: SparkSession, row: Row, table: SourceTable, root: str) -> tuple[int, int, int]:
+def load_table(spark: SparkSession, row: Row, table: SourceTable, root: str,
+               keep_run: bool = False) -> tuple[int, int, int]:
     """Load all runs of one table: rows extracted, rejected for lack of a key, and in the target.
 
     The target is partitioned by the row's ``partition_key`` if it has that column.
+    With ``keep_run``, versions of a history name the run that brought them in ``data_date``.
     """
     columns = extracted_columns(row, table)
     kept = list(dict.fromkeys([*columns, *table.newest]))
@@ -84,7 +86,7 @@ def load_table(spark: SparkSession, row: Row, table: SourceTable, root: str) ->
     elif row.merge_type == "CHAIN":
         compared = [c for c in columns if c != table.key and c not in table.untracked]
         target = W.chain_history(table.held, landed, compared, order).select(
-            "dw_key", *columns, "valid_from", "valid_to", "is_current")
+            "dw_key", *columns, "valid_from", "valid_to", "is_current", *(["data_date"] if keep_run else []))
     else:
         target = W.upsert_snapshot(table.held, W.latest_over_runs(landed, order), ["dw_key", "dw_updated_at", *columns])
     partition = {c.lower(): c for c in columns}.get((row.partition_key or "").strip().lower())

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from rillflow.functions import time as TM
 from rillflow.operators import events as E
-from rillflow.operators.common import held
+from rillflow.operators.common import held, materialize
 from rillflow.operators import metrics as M
 from rillflow.operators import rules as R
+from rillflow.session import new_work_dir
+from rillflow.sinks import store as ST
 from rillflow.sources import files as sources
 from rillflow.tables import read_table
 
@@ -232,8 +234,6 @@ def run_decoded_batch(spark: SparkSession, decoded: DataFrame, rules: DataFrame,
     with its data (see :mod:`rillflow.sinks.store`); rejects keep one folder
     per batch.
     """
-    from rillflow.sinks import store as ST
-
     decoded = decoded.persist()
     try:
         events = decoded.where(F.col("error").isNull()).drop("error", "line_no")
@@ -260,8 +260,6 @@ def run_decoded_batch(spark: SparkSession, decoded: DataFrame, rules: DataFrame,
 
 def read_rejects(spark: SparkSession, store_root: str) -> DataFrame:
     """Rejected messages of every batch merged into a store."""
-    from rillflow.sinks import store as ST
-
     return ST.current(spark, f"{store_root}/rejects")
 
 
@@ -269,23 +267,17 @@ STORE_COLUMNS = [*M.METRIC_KEY, "value", "vcount", "create_time", "update_time"]
 
 
 def read_metric_store(spark: SparkSession, store_root: str) -> DataFrame:
-    from rillflow.sinks import store as ST
-
     cur = ST.current(spark, f"{store_root}/metrics")
     return cur.select(*STORE_COLUMNS)
 
 
 def read_histogram_store(spark: SparkSession, store_root: str) -> DataFrame:
-    from rillflow.sinks import store as ST
-
     counts = ST.current(spark, f"{store_root}/histogram_counts")
     return M.histograms_from_counts(counts, M.METRIC_KEY)
 
 
 def event_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
     """Batch run of the metrics job; returns the metric store it upserted."""
-    from rillflow.session import new_work_dir
-
     rules = rules_accepted(spark, folder)
     root = new_work_dir(spark, "metrics_store")
     run_metrics_batch(spark, messages(spark, folder), rules, root, 0)
@@ -305,9 +297,6 @@ def metric_store_merge(spark: SparkSession, folder: str,
     The second merge commits batch id 1 with its rows; merging batch 1 again
     is skipped, so the result is unchanged by a replay.
     """
-    from rillflow.session import new_work_dir
-    from rillflow.sinks import store as ST
-
     rules = rules_accepted(spark, folder)
     before, after = _arrival_split(spark, folder, cutoff)
     root = new_work_dir(spark, "metric_merge") + "/metrics"
@@ -325,9 +314,6 @@ def metric_store_replay_check(spark: SparkSession, folder: str) -> DataFrame:
     A day is delivered again under the batch id it had.  The store's states
     before and after are compared row by row, write times included.
     """
-    from rillflow.session import new_work_dir
-    from rillflow.sinks import store as ST
-
     rules, work = rules_accepted(spark, folder), new_work_dir(spark, "metric_replay")
     msgs = messages(spark, folder).where(F.col("topic") == E.ENVELOPE_TOPIC)
     decoded = E.decode_slim(msgs, R.referenced_members(rules)).withColumn("batch_day", F.to_date("arrival_time"))
@@ -365,6 +351,20 @@ def _minute_batches(spark: SparkSession, folder: str) -> DataFrame:
     return M.measured_pairs(ev, rules)
 
 
+def merge_minutes(spark: SparkSession, root: str, rows: DataFrame, merge: ST.Merge) -> int:
+    """Merge the arrival minutes that a store doesn't hold yet; returns how many rows they have.
+
+    ``rows`` hold their minute in ``batch_start``.  Minutes are the store's batch ids,
+    so one that is delivered again changes nothing, alone or among new ones.
+    """
+    minute, merged = F.unix_timestamp("batch_start") / 60, ST.last_batch(spark, root)
+    new = materialize(rows if merged is None else rows.where(minute > merged))
+    last, n = new.agg(F.max(minute).cast("bigint"), F.count(F.lit(1))).first()
+    if n or merged is None:
+        ST.merge_batch_by_day(spark, root, last or 0, new.drop("batch_start"), merge, "event_time")
+    return n
+
+
 def histogram_batch_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Histogram store accumulated per arrival minute with weighted percentiles.
 
@@ -374,8 +374,9 @@ def histogram_batch_merge(spark: SparkSession, folder: str) -> DataFrame:
     """
     pairs = _minute_batches(spark, folder)
     h = M._keyed(M.with_strict_measure(pairs.where(F.col("metrics_type") == "Histogram")))
-    per_batch = M.exact_histograms(h, ["batch_start", *M.METRIC_KEY], "measure")
-    return M.merge_weighted_histograms(None, per_batch.drop("batch_start"))
+    root = new_work_dir(spark, "histogram_store")
+    merge_minutes(spark, root, M.exact_histograms(h, ["batch_start", *M.METRIC_KEY], "measure"), M.merge_weighted_histograms)
+    return ST.current(spark, root)
 
 
 def histogram_exact_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -386,10 +387,37 @@ def histogram_exact_merge(spark: SparkSession, folder: str) -> DataFrame:
     """
     pairs = _minute_batches(spark, folder)
     h = M._keyed(M.with_strict_measure(pairs.where(F.col("metrics_type") == "Histogram")))
-    per_batch = M.value_counts(h, ["batch_start", *M.METRIC_KEY], "measure").withColumnRenamed(
-        "measure", "value")
-    merged = M.merge_value_counts(None, per_batch.drop("batch_start"))
-    return M.histograms_from_counts(merged, M.METRIC_KEY)
+    per_batch = M.value_counts(h, ["batch_start", *M.METRIC_KEY], "measure").withColumnRenamed("measure", "value")
+    root = new_work_dir(spark, "histogram_store")
+    merge_minutes(spark, root, per_batch, M.merge_value_counts)
+    return M.histograms_from_counts(ST.current(spark, root), M.METRIC_KEY)
+
+
+def daily_rollup(metrics: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Days from the rows of a metric store and of a histogram store in sketch form.
+
+    Both merge over a day's minutes as they merge over batches.
+    """
+    by_day = lambda rows: rows.withColumn("event_time", F.date_trunc("day", "event_time"))
+    values = M.merge_metrics(None, by_day(metrics)).withColumn("kind", F.lit("metric"))
+    histograms = M.histograms_from_sketches(M.merge_sketches(None, by_day(sketches))).withColumn("kind", F.lit("histogram"))
+    both = values.select("kind", *M.METRIC_KEY, "value", "vcount").unionByName(histograms, allowMissingColumns=True)
+    return both.select("kind", F.to_date("event_time").alias("day"), *M.METRIC_KEY[1:], "value", "vcount", "vsum", "vmean",
+                       "vmin", "vmax", *[name for name, _ in M.PERCENTILES])
+
+
+def daily_metric_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-minute metrics and histograms in their stores, rolled up to days."""
+    rules, root = rules_accepted(spark, folder), new_work_dir(spark, "rollup")
+    events = metric_events(spark, folder, rules).persist()  # read for both stores
+    try:
+        pairs = M.measured_pairs(events, rules)
+        rows = ST.stamp_times(M.store_rows(pairs), F.current_timestamp())
+        ST.merge_batch_by_day(spark, f"{root}/metrics", 0, rows, M.merge_metrics, "event_time")
+        ST.merge_batch_by_day(spark, f"{root}/sketches", 0, M.histogram_sketches(pairs), M.merge_sketches, "event_time")
+    finally:
+        events.unpersist()
+    return daily_rollup(ST.current(spark, f"{root}/metrics"), ST.current(spark, f"{root}/sketches"))
 
 
 # Reference SQL (DuckDB) over the same tables, for testing the queries above.
