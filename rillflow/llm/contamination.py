@@ -50,10 +50,9 @@ def plain(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Bytes and end offsets of lowered texts with one space between words, block by block."""
     for data, ends, _ in blocks(pc.utf8_lower(texts.cast(pa.large_string()).fill_null(""))):
         data = LOWERED[data]
-        kept = np.ones(len(data), bool)
-        kept[1:] = (data[1:] != 32) | (data[:-1] != 32)
-        kept[ends[ends < len(data)]] = True  # the next text's first
-        yield data[kept], np.r_[0, np.cumsum(kept)][ends]
+        repeated = np.flatnonzero((data[1:] == 32) & (data[:-1] == 32)) + 1
+        repeated = repeated[~np.isin(repeated, ends)]  # those between texts
+        yield np.delete(data, repeated), ends - np.searchsorted(repeated, ends)
 
 
 def grams(data: np.ndarray) -> np.ndarray:
