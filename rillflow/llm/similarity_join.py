@@ -7,8 +7,9 @@ of them; with half as many, they differ by at most one shingle in one of them, w
 subsets without one shingle find.  Each band takes the way that costs less: single
 shingles left out make more keys, but small whole subsets meet by chance.
 
-Sets that share a key are candidates.  Their pairs are never listed, as copies of one
-text would make too many.  All sets of a key are compared with its hub, the set with the
+Sets that share a key are candidates.  Where they are few, as for most keys, their pairs
+are listed, and sizes and small sketches of the sets rule out most of them.  Pairs of a
+large group would be too many: all its sets are compared with its hub, the set with the
 most company.  What similar sets may the hub leave apart?  If x and y both differ from the
 hub, but in no shingle together, then both are closer to the hub than the bound allows
 for two sets apart, so the hub connects them.  All others share a shingle in which they
@@ -30,7 +31,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, BooleanType
+from pyspark.sql.types import BinaryType, BooleanType, LongType
 
 from rillflow.llm.joins import dealt_join
 from rillflow.llm.near_duplicates import connected
@@ -45,6 +46,9 @@ BAND_GROWTH = 1.4
 COMPARISON = 0.5
 # Sets that share a difference from a hub are paired if at most this many of them are far from it.
 FEW = 32
+# Candidates of a key are paired if there are at most this many of them.
+PAIRED = 32
+SKETCH_BITS = 2048
 
 
 def band_tops() -> list[int]:
@@ -119,6 +123,26 @@ def packed_sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array([found.tobytes() for found in _sets(texts)], pa.binary())
 
 
+def sketch(found: np.ndarray) -> bytes:
+    """For each remainder of hashes, whether an odd number of a set's shingles has it."""
+    counts = np.bincount((found % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
+
+
+@F.arrow_udf(BinaryType())
+def sketches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for sets in batches:
+        yield pa.array([sketch(np.frombuffer(s.as_py(), np.uint64)) for s in sets], pa.binary())
+
+
+@F.arrow_udf(LongType())
+def least_difference(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """A number of shingles in which two sets differ at least: only those can make their sketches differ."""
+    for pair in batches:
+        a, b = (np.frombuffer(b"".join(side.to_pylist()), np.uint64).reshape(len(side), -1) for side in pair)
+        yield pa.array(np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64))
+
+
 def against_hub(x: np.ndarray, hub: np.ndarray, percent: int) -> tuple[bool, np.ndarray, int, int]:
     """Whether a set is similar to its hub, the shingles in which they differ, and how many of these, in any
     common order, are enough to meet every similar set that is far from the hub, and every one near it.
@@ -178,13 +202,27 @@ def _meeting(rows: DataFrame, percent: int) -> DataFrame:
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
 
 
+def _likely(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of all members of each group that their sizes and sketches don't rule out."""
+    of = lambda x: F.col("member").alias(x)
+    pairs = groups.select("key", of("a")).join(groups.select("key", of("b")), "key").where("a < b").select("a", "b").distinct()
+    drawn = materialize(sets.select("member", (F.length("shingles") / 8).alias("size"), sketches("shingles").alias("sketch")))
+    for x in "ab":
+        pairs = pairs.join(drawn.select(of(x), F.col("size").alias(f"size_{x}"), F.col("sketch").alias(f"sketch_{x}")), x)
+        if x == "b":
+            pairs = pairs.where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
+    most = (F.col("size_a") + F.col("size_b")) * (100 - percent) / (100 + percent) + 1e-6
+    return pairs.where(least_difference("sketch_a", "sketch_b") <= most).select("a", "b")
+
+
 def _links(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Verified links (a, b) that connect all similar sets which share a group.
 
-    ``groups`` holds key, member and company.  Hubs are the largest by (company, member),
-    so those of a group's successors are smaller and the search ends.
+    ``groups`` holds key, member, company and n, the group's size.  Hubs are the largest
+    by (company, member), so those of a group's successors are smaller and the search ends.
     """
-    links, pairs = [], []
+    links, pairs = [], [materialize(_likely(groups.where(F.col("n") <= PAIRED), sets, percent))]
+    groups = materialize(groups.where(F.col("n") > PAIRED).drop("n"))
     while not groups.isEmpty():
         hubs = materialize(groups.groupBy("key").agg(F.max(F.struct("company", "member")).alias("hub"), F.count("*").alias("n"))
                            .select("key", F.col("hub.member").alias("hub"), "n"))
@@ -212,8 +250,6 @@ def _links(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         path = new_work_dir(groups.sparkSession, "groups")
         placed.where(F.col("n_far") > FEW).select("key", "member", "company").write.parquet(path)
         groups = groups.sparkSession.read.parquet(path)
-    if not links:
-        return groups.selectExpr("member AS a", "member AS b")
     pairs = materialize(reduce(DataFrame.unionByName, pairs).distinct())
     a, b = (sets.select(F.col("member").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
     verified = (dealt_join(materialize(dealt_join(pairs, a, ["a"])), b, ["b"])
@@ -236,7 +272,7 @@ def similar_documents(docs: DataFrame, percent: int = 90) -> DataFrame:
     crowded = materialize(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
     shared = materialize(dealt_join(keys, crowded, ["key"], "n"))
     company = materialize(shared.groupBy("member").agg(F.sum("n").alias("company")))
-    groups = materialize(shared.select("key", "member").join(company, "member"))
+    groups = materialize(shared.join(company, "member"))
     needed = held(members.join(company, "member", "left_semi").select("member", "digest", F.col("first").alias("doc_id")))
     # Written first, as Spark would otherwise build the sets of all documents before the join.
     texts = materialize(docs.select("doc_id", "text").join(needed, "doc_id").select("member", "digest", "text"))

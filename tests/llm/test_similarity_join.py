@@ -76,5 +76,25 @@ def test_similar_sets_share_a_key(percent):
     assert percent > 40 or True in ways  # whole subsets get small at low limits
 
 
+def test_few_candidates_are_paired_without_listing_differences(spark, monkeypatch):
+    def compared(*_):
+        raise AssertionError("differences of sets in small groups need not be listed")
+
+    monkeypatch.setattr(join, "compared", compared)
+    docs = list(enumerate(families(random.Random(5))[::12]))
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    assert sorted(map(tuple, join.similar_documents(table).collect())) == plain(docs, 90)
+
+
+@pytest.mark.parametrize("percent", [90, 40])
+def test_sketches_never_differ_in_more_than_the_sets(percent):
+    rng = np.random.default_rng(percent)
+    for size in (1, 30, 3000):
+        a = np.unique(rng.integers(0, 1 << 64, size, np.uint64))
+        b = np.unique(np.r_[a[rng.random(len(a)) < percent / 100], rng.integers(0, 1 << 64, size // 10, np.uint64)])
+        x, y = (np.frombuffer(join.sketch(s), np.uint64) for s in (a, b))
+        assert np.bitwise_count(x ^ y).sum() <= len(np.setxor1d(a, b))
+
+
 def test_no_documents(spark):
     assert join.similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
