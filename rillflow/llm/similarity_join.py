@@ -118,9 +118,11 @@ def signed(text: str, percent: int) -> Column:
 
 
 @F.arrow_udf(BinaryType())
-def packed_sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for texts in batches:
-        yield pa.array([found.tobytes() for found in _sets(texts)], pa.binary())
+def packed_sets(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """The set of each text, or null where its digest isn't the one given."""
+    for texts, digests in batches:
+        packed = (found.tobytes() for found in _sets(texts))
+        yield pa.array([p if hashlib.md5(p).digest() == d.as_py() else None for p, d in zip(packed, digests)], pa.binary())
 
 
 def sketch(found: np.ndarray) -> bytes:
@@ -273,12 +275,16 @@ def similar_documents(docs: DataFrame, percent: int = 90) -> DataFrame:
     shared = materialize(dealt_join(keys, crowded, ["key"], "n"))
     company = materialize(shared.groupBy("member").agg(F.sum("n").alias("company")))
     groups = materialize(shared.join(company, "member"))
+    # Most of the disk space goes to keys, which no later step reads.
+    rows, members = materialize(rows.drop("keys")), materialize(members.drop("keys"))
+    del sets, keys, shared
     needed = held(members.join(company, "member", "left_semi").select("member", "digest", F.col("first").alias("doc_id")))
-    # Written first, as Spark would otherwise build the sets of all documents before the join.
-    texts = materialize(docs.select("doc_id", "text").join(needed, "doc_id").select("member", "digest", "text"))
-    packed = materialize(texts.select("member", "digest", packed_sets("text").alias("shingles"))
-                         .where(F.unhex(F.md5("shingles")) == F.col("digest"))  # another text may have the same id
-                         .dropDuplicates(["member"]).select("member", "shingles"))
+    # As the digest is an argument, Spark builds sets after the join, for these documents alone.
+    packed = materialize(docs.select("doc_id", "text").join(needed, "doc_id")
+                         .select("member", packed_sets("text", "digest").alias("shingles")))
+    packed = packed.where("shingles IS NOT NULL")  # another text may have the same id
+    if not packed.groupBy("member").count().where("count > 1").isEmpty():
+        packed = materialize(packed.dropDuplicates(["member"]))
     roots = connected(_links(groups, packed, percent)).withColumnRenamed("node", "member")
     placed = materialize(members.select("digest", "first", "copies", "member").join(roots, "member", "left")
                          .withColumn("root", F.coalesce("root", "member")))

@@ -8,7 +8,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4_000_000
+# Hashing a block takes about 50 times its bytes of memory, whatever the texts are.
+BLOCK_BYTES = 1_000_000
 
 # Odd, so that powers have inverses modulo 2^64.
 BASE = 0x9E3779B97F4A7C15

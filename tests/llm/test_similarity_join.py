@@ -2,8 +2,10 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rillflow.llm import similarity_join as join
@@ -98,3 +100,17 @@ def test_sketches_never_differ_in_more_than_the_sets(percent):
 
 def test_no_documents(spark):
     assert join.similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_memory_of_hashing_does_not_grow_with_a_batch():
+    rng = random.Random(5)
+    text = " ".join(str(rng.randrange(10 ** 6)) for _ in range(2000))
+    texts = pa.array([text] * 700)  # about 10 MB
+    tracemalloc.start()
+    try:
+        sizes = {len(found) for found in join._sets(texts)}
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sizes == {1998}
+    assert peak < 100_000_000
