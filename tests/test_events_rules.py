@@ -56,6 +56,12 @@ def test_envelope_rejects_in_order(spark):
                    8: "bad_inner_json", 9: "bad_inner_json", 10: None}
 
 
+def test_each_member_is_taken_from_an_event_once(spark):
+    decoded = E.decode_slim(messages(spark, [("app.events", envelope(GOOD))]).repartition(1), ["cnt"])
+    plan = decoded._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count(f"$['{m}']") for m in ("timestamp", "sender", "name")] == [1, 1, 1]
+
+
 def test_repeated_positions_count_once(spark):
     df = messages(spark, [("app.events", envelope(GOOD))])
     doubled = df.unionByName(df)
