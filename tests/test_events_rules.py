@@ -265,6 +265,20 @@ def test_mean_merge_is_count_weighted(spark):
     assert M.merge_metrics(a, b).first().value == 15.0
 
 
+def test_store_rows_pair_events_with_rules_once(spark):
+    events = messages(spark, [("app.events", envelope(GOOD))] * 3)
+    rules = spark.createDataFrame(
+        [(i, "App", "Register", f"m{i}", kind, None, None, field, func, [])
+         for i, (kind, field, func) in enumerate([("Counter", None, "sum"), ("Gauge", "cnt", "mean"), ("Gauge", "no", "sum")])],
+        "rule_id int, sender string, event_name string, metrics_name string, metrics_type string, dimension_field string, "
+        "dimension_format string, aggregation_field string, aggregation_func string, "
+        "filters array<struct<key:string,op:string,vals:array<struct<k:string,num:double,txt:string>>,pattern:string>>")
+    rows = M.store_rows(M.measured_pairs(E.decode_for_metrics(events, ["cnt"]), rules))
+    got = {(r.metrics_name, r.merge_kind, r.value, r.vcount, r.total) for r in rows.collect()}
+    assert got == {("m0", "add", 3.0, 3, 3.0), ("m1", "mean", 1.0, 3, 3.0)}
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
+
+
 def test_time_and_text_functions(spark):
     from rillflow.functions import text as T
     from rillflow.functions import time as TM
