@@ -36,6 +36,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType
 
 from rillflow.llm.text import blocks, mixed, shingles
 from rillflow.operators.common import materialize
+from rillflow.session import new_work_dir
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -147,8 +148,11 @@ def connected(links: DataFrame) -> DataFrame:
         step = roots.join(near, "node").select("node", F.least("root", "near").alias("next"), "root")
         # Jump: take the root of the root.
         jump = step.select(F.col("node").alias("next"), F.col("next").alias("far"))
-        moved = materialize(step.join(jump, "next").select(
-            "node", F.col("far").alias("root"), (F.col("far") != F.col("root")).alias("moved")))
+        # A reread table, unlike a checkpoint, doesn't carry the constraints of earlier steps, which would multiply.
+        path = new_work_dir(links.sparkSession, "roots")
+        step.join(jump, "next").select(
+            "node", F.col("far").alias("root"), (F.col("far") != F.col("root")).alias("moved")).write.parquet(path)
+        moved = links.sparkSession.read.parquet(path)
         roots = moved.select("node", "root")
         if moved.where("moved").isEmpty():
             return roots

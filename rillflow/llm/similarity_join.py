@@ -5,17 +5,18 @@ from their sizes.  Sets are put into bands by size, and in each band all hashes
 into segments.  With H + 1 segments, similar sets hold the same shingles in at least one
 of them; with half as many, they differ by at most one shingle in one of them, which the
 subsets without one shingle find.  Each band takes the way that costs less: single
-shingles left out make more keys, but small whole subsets meet by chance.
+shingles left out make more keys, but small whole subsets meet by chance.  So a few more
+segments than H + 1 are cut, and each set leaves out as many, those with the fewest shingles.
 
 Sets that share a key are candidates.  Where they are few, as for most keys, their pairs
 are listed, and sizes and small sketches of the sets rule out most of them.  Pairs of a
-large group would be too many: all its sets are compared with its hub, the set with the
-most company.  What similar sets may the hub leave apart?  If x and y both differ from the
-hub, but in no shingle together, then both are closer to the hub than the bound allows
-for two sets apart, so the hub connects them.  All others share a shingle in which they
-differ from the hub.  With the rarest differences first, they meet in as many of them as
-the overlap that they must reach leaves over.  Where many sets differ from the hub in the
-same rare way, they have a hub of their own.
+large group would be too many: all its sets are compared with a hub, a set with much
+company, which groups of mostly the same sets have in common.  What similar sets may the
+hub leave apart?  If x and y both differ from the hub, but in no shingle together, then
+both are closer to the hub than the bound allows for two sets apart, so the hub connects
+them.  All others share a shingle in which they differ from the hub.  With the rarest
+differences first, they meet in as many of them as the overlap that they must reach leaves
+over.  Where many sets differ from the hub in the same rare way, they have a hub of their own.
 
 Every link is verified on the full sets.  Equal sets are merged first.  Null and empty
 texts have an empty set and stay alone.
@@ -42,10 +43,13 @@ from rillflow.session import new_work_dir
 SHINGLE_WORDS = 3
 IN_WORD = np.array([b not in b" \t\n\v\f\r" for b in range(256)])
 BAND_GROWTH = 1.4
+# One more segment than needed is cut, and another for every so many.
+SPARE = 8
 # Comparing a set costs as much as this many keys for each of its shingles.
 COMPARISON = 0.5
-# Sets that share a difference from a hub are paired if at most this many of them are far from it.
-FEW = 32
+# Sets that share a difference from a hub are paired if at most this many of them are far from it:
+# one more hub would list some tens of differences for each.
+FEW = 64
 # Candidates of a key are paired if there are at most this many of them.
 PAIRED = 32
 SKETCH_BITS = 2048
@@ -81,14 +85,19 @@ def segment_keys(found: np.ndarray, band: int, percent: int) -> np.ndarray:
     segments, off_by_one = allocation(int(TOPS[band]), percent)
     if segments == 1 and not off_by_one:
         return found[:0]  # only equal sets are similar here
+    kept = segments
+    if not off_by_one:
+        segments += 1 + segments // SPARE
     edges = np.arange(1, segments, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // segments)
     cuts = np.r_[0, np.searchsorted(found, edges), len(found)]
     sums = np.r_[np.uint64(0), np.cumsum(found)]
     subset, salt = sums[cuts[1:]] - sums[cuts[:-1]], mixed(np.arange(segments, dtype=np.uint64) + np.uint64(band << 40))
     if off_by_one:
         of = np.repeat(np.arange(segments), np.diff(cuts))
-        subset, salt = np.r_[subset, subset[of] - found], np.r_[salt, salt[of]]
-    return np.unique(mixed(subset + salt))
+        return np.unique(mixed(np.r_[subset, subset[of] - found] + np.r_[salt, salt[of]]))
+    # Similar sets share one segment more than each leaves out, so the first that they share in this order is kept.
+    keys = mixed(subset + salt)
+    return np.unique(keys[np.lexsort((keys, -np.diff(cuts)))[:kept]])
 
 
 def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -217,19 +226,30 @@ def _likely(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.where(least_difference("sketch_a", "sketch_b") <= most).select("a", "b")
 
 
+def _largest(groups: DataFrame) -> DataFrame:
+    """key, hub and n, the size, of each group: its hub is the largest set by (company, member)."""
+    return materialize(groups.groupBy("key").agg(F.max(F.struct("company", "member")).alias("hub"), F.count("*").alias("n")))
+
+
+def _common(groups: DataFrame, largest: DataFrame) -> DataFrame:
+    """The same with hubs in common: groups of one family have different largest sets, but most of
+    their sets meet one of these in some group.  A hub need not be in its group."""
+    best = dealt_join(groups, largest, ["key"], "n").groupBy("member").agg(F.max("hub").alias("hub"))
+    return materialize(groups.join(best, "member").groupBy("key").agg(F.mode("hub", True).alias("hub"), F.count("*").alias("n")))
+
+
 def _links(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Verified links (a, b) that connect all similar sets which share a group.
 
-    ``groups`` holds key, member, company and n, the group's size.  Hubs are the largest
-    by (company, member), so those of a group's successors are smaller and the search ends.
+    ``groups`` holds key, member, company and n, the group's size.  No set of a group is larger
+    than its hub, so the hubs of a group's successors are smaller and the search ends.
     """
     links, pairs = [], [materialize(_likely(groups.where(F.col("n") <= PAIRED), sets, percent))]
     groups = materialize(groups.where(F.col("n") > PAIRED).drop("n"))
-    while not groups.isEmpty():
-        hubs = materialize(groups.groupBy("key").agg(F.max(F.struct("company", "member")).alias("hub"), F.count("*").alias("n"))
-                           .select("key", F.col("hub.member").alias("hub"), "n"))
-        spokes = materialize(dealt_join(groups, hubs, ["key"], "n").where("member != hub")
-                             .select("member", "company", "hub").distinct())
+    hubs = _common(groups, _largest(groups))
+    while not hubs.isEmpty():
+        spokes = materialize(dealt_join(groups, hubs.select("key", F.col("hub.member").alias("hub"), "n"), ["key"], "n")
+                             .where("member != hub").select("member", "company", "hub").distinct())
         of_hub = sets.select(F.col("member").alias("hub"), F.col("shingles").alias("of_hub"))
         found = materialize(dealt_join(spokes, of_hub, ["hub"]).join(sets, "member")
                             .select("member", "company", "hub", compared("shingles", "of_hub", "hub", percent).alias("found"))
@@ -252,6 +272,7 @@ def _links(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         path = new_work_dir(groups.sparkSession, "groups")
         placed.where(F.col("n_far") > FEW).select("key", "member", "company").write.parquet(path)
         groups = groups.sparkSession.read.parquet(path)
+        hubs = _largest(groups)
     pairs = materialize(reduce(DataFrame.unionByName, pairs).distinct())
     a, b = (sets.select(F.col("member").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
     verified = (dealt_join(materialize(dealt_join(pairs, a, ["a"])), b, ["b"])

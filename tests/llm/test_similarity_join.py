@@ -78,6 +78,37 @@ def test_similar_sets_share_a_key(percent):
     assert percent > 40 or True in ways  # whole subsets get small at low limits
 
 
+def test_unrelated_sets_share_no_key():
+    rng = np.random.default_rng(3)
+    band = int(np.searchsorted(join.TOPS, 60))
+    keys = [join.segment_keys(np.unique(rng.integers(0, 1 << 64, 60, np.uint64)), band, 90) for _ in range(20_000)]
+    assert len(np.unique(np.concatenate(keys))) == sum(map(len, keys))
+
+
+def test_a_family_is_compared_with_one_hub(spark, monkeypatch):
+    """Made-up family: each text has its own words in some places, so that no text is in all groups."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(160)]
+    docs = []
+    for i in range(300):
+        text = list(base)
+        for at in rng.sample(range(160), rng.randint(1, 5)):
+            text[at] = f"own{i}x{at}"
+        docs.append((i, " ".join(text)))
+    hubs = []
+    dealt = join.dealt_join
+
+    def noted(rows, lookup, on, size=None):
+        if on == ["hub"]:
+            hubs.append(rows.select("hub").distinct().count())
+        return dealt(rows, lookup, on, size)
+
+    monkeypatch.setattr(join, "dealt_join", noted)
+    found = join.similar_documents(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == plain(docs, 90)
+    assert hubs[0] == 1
+
+
 def test_few_candidates_are_paired_without_listing_differences(spark, monkeypatch):
     def compared(*_):
         raise AssertionError("differences of sets in small groups need not be listed")
